@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches. At 1% the sketches hold 2^14
-# registers per column, and an error of 5% lies five standard deviations out.
-APPROX_RSD = 0.01
+# Size of the distinct-count sketches: 2^14 HyperLogLog buckets, about 8 KB per column and
+# a relative standard error near 0.8%, so an error of 5% lies about six deviations out.
+SKETCH_LG_K = 14
 
 
 def _columns(df: DataFrame, cols: Sequence[str] | None) -> list[str]:
@@ -110,27 +110,31 @@ def profile_table(df: DataFrame, key: str | None = None, cols: Sequence[str] | N
     return _per_column(agg_row, entries)
 
 
-def approx_distinct(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None,
-                    rsd: float = APPROX_RSD) -> DataFrame:
-    """One row of distinct-count estimates (as doubles) for the given columns.
+def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values, as a double.
 
-    HyperLogLog++ sketches are merged across partitions, so the cost is one scan and a few
-    kilobytes per column whatever the data size; duplicates never raise an estimate.
+    Each task builds a HyperLogLog sketch in place and the sketches are merged, so the
+    cost is one scan and a few kilobytes per column whatever the data size, and repeated
+    values never raise the estimate.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None,
+                    lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One row of distinct-count estimates (as doubles) for the given columns."""
     aliases = list(names) if names is not None else [f"{c}_estimate" for c in cols]
-    return df.agg(*[
-        F.approx_count_distinct(F.col(c), rsd).cast("double").alias(a) for c, a in zip(cols, aliases)
-    ])
+    return df.agg(*[distinct_estimate(F.col(c), lg_k).alias(a) for c, a in zip(cols, aliases)])
 
 
-def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = APPROX_RSD) -> DataFrame:
+def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per column: ``column``, exact ``row_count`` and ``null_count``, and
     ``distinct_estimate``, an estimate of the distinct non-NULL values."""
     names = _columns(df, cols)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(names):
         aggs.append(_null_count(c).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"))
+        aggs.append(distinct_estimate(F.col(c), lg_k).alias(f"d{i}"))
     agg_row = df.agg(*aggs)
     return _per_column(
         agg_row,
@@ -139,7 +143,7 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd: float
                 F.lit(c).alias("column"),
                 F.col("rows").alias("row_count"),
                 F.col(f"n{i}").alias("null_count"),
-                F.col(f"d{i}").cast("double").alias("distinct_estimate"),
+                F.col(f"d{i}").alias("distinct_estimate"),
             )
             for i, c in enumerate(names)
         ],
