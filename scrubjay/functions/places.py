@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scrubjay.functions.strings import array_size, replace_regex, split_string, title_case, upper_case
+
 # Location parts that mean "not given"; NULL (a missing part) counts as well.
 PLACEHOLDERS: tuple[str, ...] = ("", "n/a", ",")
 
@@ -36,14 +38,14 @@ def fill_unknown(col: Column, tokens=PLACEHOLDERS, label: str = UNKNOWN) -> Colu
 
 def title_words(col: Column) -> Column:
     """Upper-case the first character of each space-separated word, lower-case the rest."""
-    return F.initcap(col)
+    return title_case(col)
 
 
 def normalize_place(col: Column, abbreviations=ABBREVIATIONS) -> Column:
     """Upper-case a listed abbreviation; otherwise hyphens and slashes become spaces and the
     words are title-cased. NULL stays NULL."""
-    spaced = F.regexp_replace(col, "[-/]", " ")
-    return F.when(in_list(col, abbreviations), F.upper(col)).otherwise(title_words(spaced))
+    spaced = replace_regex(col, "[-/]", " ")
+    return F.when(in_list(col, abbreviations), upper_case(col)).otherwise(title_words(spaced))
 
 
 def clean_place(col: Column, tokens=PLACEHOLDERS, abbreviations=ABBREVIATIONS, label: str = UNKNOWN) -> Column:
@@ -53,12 +55,12 @@ def clean_place(col: Column, tokens=PLACEHOLDERS, abbreviations=ABBREVIATIONS, l
 
 def location_parts(col: Column, separator: str = LOCATION_SEPARATOR) -> Column:
     """Split a location at every separator, keeping empty parts (trailing ones too)."""
-    return F.split(col, _literal_pattern(separator), -1)
+    return split_string(col, _literal_pattern(separator))
 
 
 def part_count(col: Column, separator: str = LOCATION_SEPARATOR) -> Column:
     """Number of parts of a location; NULL for a NULL location."""
-    return F.when(col.isNotNull(), F.size(location_parts(col, separator)))
+    return array_size(location_parts(col, separator))
 
 
 def _literal_pattern(text: str) -> str:

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scrubjay.functions.strings import delete_chars, replace_regex, trim_spaces
+
 # Literal find -> replace pairs that repair accented letters which were decoded twice.
 # Numbered 1 to 18 in the order the books job applies them. The "?" is a real question mark.
 # Rule 5 is a prefix of rules 6-13 and so pre-empts them, and rule 18 also turns a genuine
@@ -68,7 +70,7 @@ def fix_mojibake(col: Column, rules=None, corrected: bool = False) -> Column:
 
 def strip_quotes(col: Column) -> Column:
     """Delete every backslash and double quote; other quote marks stay."""
-    return F.translate(col, QUOTE_CHARS, "")
+    return delete_chars(col, QUOTE_CHARS)
 
 
 def decode_ampersands(col: Column) -> Column:
@@ -83,7 +85,7 @@ def slashes_to_commas(col: Column) -> Column:
 
 def collapse_whitespace(col: Column) -> Column:
     """Reduce each whitespace run to one space, then drop a leading and trailing space."""
-    return F.trim(F.regexp_replace(col, WHITESPACE_RUN, " "))
+    return trim_spaces(replace_regex(col, WHITESPACE_RUN, " "))
 
 
 def clean_title(col: Column, corrected: bool = False) -> Column:

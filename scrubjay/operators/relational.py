@@ -99,8 +99,14 @@ def group_count(df: DataFrame, *keys: ColumnLike, name: str = "count") -> DataFr
 
 
 def ranked_counts(df: DataFrame, *keys: ColumnLike, name: str = "count") -> DataFrame:
-    """``group_count`` sorted by the count, largest first; ties in no set order."""
-    return sort_descending(group_count(df, *keys, name=name), name)
+    """``group_count`` sorted by the count, largest first, equal counts by key.
+
+    The key tie-break makes the order reproducible and, more importantly, lets the range
+    partitioning of the global sort split the many groups that share a small count (most
+    keys of a large table occur once or twice) across tasks instead of into one.
+    """
+    ties = [_col(k).asc_nulls_first() for k in keys]
+    return sort_descending(group_count(df, *keys, name=name), name, ties)
 
 
 def top_rows(df: DataFrame, col: ColumnLike, n: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubjay.functions.casts import cast_string_int
+from scrubjay.functions.strings import split_string
 from scrubjay.functions.text import strip_quotes
 
 # Separator a shifted row leaves between the title and the author: double quote, semicolon.
@@ -38,7 +39,7 @@ def has_separator(title: Column) -> Column:
 
 def fused_parts(title: Column) -> Column:
     """The title split at every separator, empty parts (trailing ones too) kept."""
-    return F.split(title, separator_pattern(), -1)
+    return split_string(title, separator_pattern())
 
 
 def is_shifted(title: Column, author: Column) -> Column:
