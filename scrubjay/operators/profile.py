@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Size of the distinct-count sketches: 2^14 HyperLogLog buckets, about 8 KB per column and
@@ -82,6 +82,22 @@ def null_percentages(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     )
 
 
+def null_share_metrics(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Aggregates ``rows`` and ``nulls_<i>`` per column, for ``observe`` or ``agg``."""
+    return [F.count(F.lit(1)).alias("rows")] + [
+        _null_count(c).alias(f"nulls_{i}") for i, c in enumerate(cols)
+    ]
+
+
+def null_percentage_rows(values: dict, cols: Sequence[str]) -> list[Row]:
+    """``(column, null_pct)`` rows from the values of ``null_share_metrics``."""
+    rows = values["rows"]
+    return [
+        Row(column=c, null_pct=(values[f"nulls_{i}"] * 100) // rows if rows else None)
+        for i, c in enumerate(cols)
+    ]
+
+
 def profile_table(df: DataFrame, key: str | None = None, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: ``column``, ``data_type``, ``row_count``, ``null_count``, ``null_pct``,
     and, when ``key`` is given, ``distinct_count`` (on the key's row only; NULL elsewhere).

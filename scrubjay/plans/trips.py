@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.dates import extract_month, extract_year
-from scrubjay.operators.relational import filter_above, group_count, limit_rows, ranked_counts, top_rows
+from scrubjay.operators.relational import (
+    FIRST_ROWS_LIMIT,
+    filter_above,
+    first_rows,
+    group_count,
+    limit_rows,
+    ranked_counts,
+    top_rows,
+)
 from scrubjay.sources.csv import scan_csv
 from scrubjay.sources.object_store import is_object_store, object_store_settings
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
@@ -66,10 +74,16 @@ def trips_export(spark: SparkSession, source: str, target: str, min_fare: float
                  key_file: str | None = None) -> DataFrame:
     """Write ``n`` enriched fare trips as one file in ``target``; return what was written.
 
-    Which ``n`` rows is open unless ``order_by`` is given. The returned rows are read back
-    from the written file, so they are exactly the exported ones.
+    Which ``n`` rows is open unless ``order_by`` is given. An unordered export of a few
+    rows scans only as many partitions as it needs; an ordered one keeps a top-``n`` per
+    task. The returned rows are read back from the written file, so they are exactly the
+    exported ones.
     """
-    rows = limit_rows(fare_trips(scan_parquet(spark, source, _options(source, key_file)), min_fare), n, order_by)
+    candidates = fare_trips(scan_parquet(spark, source, _options(source, key_file)), min_fare)
+    if order_by is None and n <= FIRST_ROWS_LIMIT:
+        rows = first_rows(candidates, n)
+    else:
+        rows = limit_rows(candidates, n, order_by)
     sink_single_file(rows, target, fmt)
     if fmt == "csv":
         return scan_csv(spark, target, schema=rows.schema, options=_options(target, key_file))

@@ -16,7 +16,7 @@ from scrubjay.plans.books import RAW_BOOK_COLUMNS, clean_books, rename_books
 from scrubjay.plans.users import clean_users, rename_users
 from scrubjay.sources.csv import QUOTE, scan_csv
 from scrubjay.sources.landing import landed_counts
-from scrubjay.streaming.common import append_files
+from scrubjay.streaming.common import MAX_FILES_PER_BATCH, append_files
 
 # Reader accounts as landed in CSV files.
 USERS_CSV_SCHEMA = T.StructType([
@@ -33,7 +33,8 @@ def text_schema(columns) -> T.StructType:
 BOOKS_CSV_SCHEMA = text_schema(RAW_BOOK_COLUMNS)
 
 
-def csv_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
+def csv_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+               max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """New CSV files in ``source_dir`` in the quoted dialect, ``max_files`` per batch."""
     return (
         spark.readStream.schema(schema)
@@ -47,7 +48,8 @@ def csv_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_f
 
 
 def books_stream_clean(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                       corrected: bool = False, max_files: int = 1, processing_time: str | None = None):
+                       corrected: bool = False, max_files: int = MAX_FILES_PER_BATCH,
+                       processing_time: str | None = None):
     """Clean catalogue CSV files as they land and append the rows to ``target``."""
     books = rename_books(csv_stream(spark, source_dir, BOOKS_CSV_SCHEMA, max_files))
     return append_files(clean_books(books, corrected=corrected), target, checkpoint,
@@ -55,7 +57,8 @@ def books_stream_clean(spark: SparkSession, source_dir: str, target: str, checkp
 
 
 def users_stream_locations(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                           max_files: int = 1, processing_time: str | None = None):
+                           max_files: int = MAX_FILES_PER_BATCH,
+                           processing_time: str | None = None):
     """Cast ages and split locations of reader CSV files as they land; append to ``target``."""
     users = rename_users(csv_stream(spark, source_dir, USERS_CSV_SCHEMA, max_files))
     return append_files(clean_users(users), target, checkpoint, processing_time=processing_time,
@@ -63,7 +66,8 @@ def users_stream_locations(spark: SparkSession, source_dir: str, target: str, ch
 
 
 def raw_stream_landing(spark: SparkSession, sources: Mapping[str, str], raw_root: str, checkpoint_root: str,
-                       max_files: int = 1, processing_time: str | None = None) -> DataFrame:
+                       max_files: int = MAX_FILES_PER_BATCH,
+                       processing_time: str | None = None) -> DataFrame:
     """Land each dataset's new CSV files into ``<raw_root>/<name>``, every column as text.
 
     Each dataset has its own checkpoint under ``checkpoint_root``. The column names come
