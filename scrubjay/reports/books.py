@@ -288,8 +288,8 @@ def parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BOOKS_RECENT_SQL = f"SELECT title, author, year FROM ({CLEAN_BOOKS_SQL}) WHERE year > 2000"
-AUTHOR_BOOK_COUNTS_SQL = f'SELECT author, count(*) AS "count" FROM ({CLEAN_BOOKS_SQL}) GROUP BY author ORDER BY 2 DESC'
-BOOKS_PER_PUBLISHER_SQL = f'SELECT publisher, count(*) AS "count" FROM ({CLEAN_BOOKS_SQL}) GROUP BY publisher ORDER BY 2 DESC'
+AUTHOR_BOOK_COUNTS_SQL = f'SELECT author, count(*) AS "count" FROM ({CLEAN_BOOKS_SQL}) GROUP BY author ORDER BY 2 DESC, author NULLS FIRST'
+BOOKS_PER_PUBLISHER_SQL = f'SELECT publisher, count(*) AS "count" FROM ({CLEAN_BOOKS_SQL}) GROUP BY publisher ORDER BY 2 DESC, publisher NULLS FIRST'
 BOOKS_PER_YEAR_SQL = f'SELECT year, count(*) AS "count" FROM ({CLEAN_BOOKS_SQL}) GROUP BY year ORDER BY year NULLS FIRST'
 BOOKS_REPORT_SQL = f"""
 SELECT 'recent_books' AS output, count(*) AS row_count FROM ({BOOKS_RECENT_SQL})

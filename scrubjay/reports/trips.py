@@ -73,7 +73,7 @@ FROM yellow_trips
 TRIPS_FARE_ENRICH_SQL = f"SELECT * FROM ({TRIPS_PICKUP_YEAR_MONTH_SQL}) WHERE fare_amount > 10"
 TRIPS_PER_MONTH_SQL = (f"SELECT pickup_year, pickup_month, count(*) AS trips FROM ({TRIPS_FARE_ENRICH_SQL}) "
                        "GROUP BY pickup_year, pickup_month")
-TRIPS_PER_PICKUP_ZONE_SQL = "SELECT PULocationID, count(*) AS trips FROM yellow_trips GROUP BY PULocationID ORDER BY trips DESC"
+TRIPS_PER_PICKUP_ZONE_SQL = "SELECT PULocationID, count(*) AS trips FROM yellow_trips GROUP BY PULocationID ORDER BY trips DESC, PULocationID NULLS FIRST"
 TRIPS_PROFILE_SQL = sql.profile_sql("SELECT * FROM yellow_trips", list(TRIP_COLUMNS))
 
 

@@ -74,9 +74,9 @@ def location_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("user_id", "location", "city", "region", "country")
 
 
-USERS_PER_COUNTRY_SQL = f"SELECT country, count(*) AS users FROM ({LOCATION_SPLIT_SQL}) GROUP BY country ORDER BY users DESC"
+USERS_PER_COUNTRY_SQL = f"SELECT country, count(*) AS users FROM ({LOCATION_SPLIT_SQL}) GROUP BY country ORDER BY users DESC, country NULLS FIRST"
 USERS_PER_REGION_SQL = (f"SELECT country, region, count(*) AS users FROM ({LOCATION_SPLIT_SQL}) "
-                        "GROUP BY country, region ORDER BY users DESC")
+                        "GROUP BY country, region ORDER BY users DESC, country NULLS FIRST, region NULLS FIRST")
 
 
 def users_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
