@@ -25,7 +25,7 @@ from scrubjay.operators.profile import profile_table
 from scrubjay.operators.relational import ranked_counts, rename_columns
 from scrubjay.operators.repair import repair_shifted_rows, strict_rejects
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
-from scrubjay.sources.sinks import sink_named_outputs
+from scrubjay.sources.sinks import sink_named_outputs, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +69,7 @@ class StrictRunError(RuntimeError):
 class BooksRun:
     cleaned: DataFrame
     profile: list[Row]
+    rows_written: int
 
 
 def rename_books(df: DataFrame) -> DataFrame:
@@ -119,13 +120,11 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
     if strict and not strict_rejects(books).isEmpty():
         raise StrictRunError("strict books run refused rows; nothing was written")
     cleaned = clean_books(books, corrected=corrected)
-    if dialect == "quoted":
-        sink_csv_quoted(cleaned, target)
-    elif dialect == "plain":
-        sink_csv(cleaned, target)
-    else:
+    writers = {"quoted": sink_csv_quoted, "plain": sink_csv}
+    if dialect not in writers:
         raise ValueError(f"unknown CSV dialect {dialect!r}")
-    return BooksRun(cleaned, profile)
+    written = write_counted(cleaned, lambda df: writers[dialect](df, target))
+    return BooksRun(cleaned, profile, written)
 
 
 def books_job(spark: SparkSession, source: str, target: str, corrected: bool = False,
@@ -154,17 +153,12 @@ def author_counts(cleaned: DataFrame) -> DataFrame:
 def books_report(spark: SparkSession, cleaned: DataFrame, root: str, after_year: int = 2000) -> DataFrame:
     """Write recent books and the author ranking under ``root``; report rows written.
 
-    Returns ``(output, row_count)`` counted from the written folders.
+    Returns ``(output, row_count)``, the rows each write produced.
     """
-    folders = sink_named_outputs(
+    written = sink_named_outputs(
         {RECENT_BOOKS: recent_books(cleaned, after_year), AUTHOR_COUNTS: author_counts(cleaned)}, root
     )
-    counts = [
-        scan_csv(spark, folder).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("output"), "row_count")
-        for name, folder in folders.items()
-    ]
-    return counts[0].unionByName(counts[1])
+    return spark.createDataFrame(list(written.items()), "output string, row_count bigint")
 
 
 def books_report_job(spark: SparkSession, source: str, root: str, after_year: int = 2000) -> DataFrame:

@@ -18,33 +18,28 @@ import argparse
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scrubjay.plans.books import rename_books, run_books
 from scrubjay.plans.users import rename_users, run_users
-from scrubjay.sources.csv import scan_csv
 from scrubjay.sources.landing import land_raw_tables
 from scrubjay.sources.parquet import scan_parquet
 
-CLEAN_OUTPUTS = ("books_clean", "users_clean")
-
-
 def catalog_refresh(spark: SparkSession, sources: Mapping[str, str], root: str) -> DataFrame:
     """Land ``sources`` (books, users, ratings CSV) under ``root/raw`` and write cleaned
     books and users under ``root``. Returns ``(output, row_count)`` for the three landed
     tables and the two cleaned outputs, counted from what was written. Every write
-    replaces earlier output, so a rerun leaves one copy of each."""
+    replaces earlier output, so a rerun leaves one copy of each. Landed tables are counted
+    from their Parquet footers and cleaned outputs while they are written, so no output is
+    read back in full."""
     root = root.rstrip("/")
     raw_root = f"{root}/raw"
     landed = land_raw_tables(spark, sources, raw_root).withColumnRenamed("table_name", "output")
-    run_books(rename_books(scan_parquet(spark, f"{raw_root}/books")), f"{root}/books_clean")
-    run_users(rename_users(scan_parquet(spark, f"{raw_root}/users")), f"{root}/users_clean")
-    cleaned = [
-        scan_csv(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("output"), "row_count")
-        for name in CLEAN_OUTPUTS
-    ]
-    return landed.unionByName(cleaned[0]).unionByName(cleaned[1])
+    books = run_books(rename_books(scan_parquet(spark, f"{raw_root}/books")), f"{root}/books_clean")
+    users = run_users(rename_users(scan_parquet(spark, f"{raw_root}/users")), f"{root}/users_clean")
+    cleaned = spark.createDataFrame(
+        [("books_clean", books.rows_written), ("users_clean", users.rows_written)], "output string, row_count bigint"
+    )
+    return landed.unionByName(cleaned)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -9,11 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from scrubjay.sources.csv import csv_quoted_writer, sink_csv_quoted
 
 
+def write_counted(df: DataFrame, writer: Callable[[DataFrame], None]) -> int:
+    """Write ``df`` with ``writer`` and return the number of rows written.
+
+    The rows are counted by an observation on the write itself, so no second pass reads
+    the output back. Its updates come from the write's own tasks and count each
+    successful task once, also when tasks are retried.
+    """
+    observation = Observation()
+    writer(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return observation.get["rows"]
+
+
 def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write ``df`` in ``fmt`` to ``path``, replacing whatever an earlier run left there."""
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
@@ -38,11 +51,10 @@ def sink_named_outputs(
     frames: Mapping[str, DataFrame],
     root: str,
     writer: Callable[[DataFrame, str], None] = sink_csv_quoted,
-) -> dict[str, str]:
-    """Write each result to its own named folder under ``root``; return name -> folder."""
-    folders = {}
+) -> dict[str, int]:
+    """Write each result to its own named folder under ``root``; return name -> rows written."""
+    written = {}
     for name, frame in frames.items():
         folder = f"{root.rstrip('/')}/{name}"
-        writer(frame, folder)
-        folders[name] = folder
-    return folders
+        written[name] = write_counted(frame, lambda df, folder=folder: writer(df, folder))
+    return written

@@ -75,8 +75,9 @@ def test_single_file_and_named_outputs(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path / "one"), schema=df.schema).count() == 1000
     sink_single_file(df, str(tmp_path / "one_pq"), fmt="parquet")
     assert len(_data_files(tmp_path / "one_pq")) == 1
-    folders = sink_named_outputs({"a": df, "b": df.limit(3)}, str(tmp_path / "root"))
-    assert scan_csv(spark, folders["b"]).count() == 3
+    written = sink_named_outputs({"a": df, "b": df.limit(3)}, str(tmp_path / "root"))
+    assert written == {"a": 1000, "b": 3}
+    assert scan_csv(spark, str(tmp_path / "root" / "b")).count() == 3
 
 
 def test_rerun_after_stop_leaves_one_copy(spark, tmp_path):
