@@ -41,7 +41,7 @@ BOOK_COLUMNS = {
     "image_url_l": "image_url_large",
 }
 
-# The same renaming for files that carry the original catalogue headers.
+# The same renaming for files that carry the catalogue's published headers (ISBN, Book-Title, ...).
 BOOK_HEADER_COLUMNS = {
     "ISBN": "isbn",
     "Book-Title": "title",

@@ -110,3 +110,15 @@ def test_object_store_settings():
     assert settings["fs.gs.auth.type"] == "SERVICE_ACCOUNT_JSON_KEYFILE"
     assert all(k.startswith("spark.hadoop.") for k in session_settings("/secrets/key.json"))
     assert is_object_store("gs://bucket/x") and not is_object_store("/tmp/x")
+
+
+def test_report_runner_finds_reports_and_writes(spark, sf001, tmp_path):
+    import pytest
+
+    from scrubjay.reports.run import find_report, main
+
+    assert find_report("books_per_year").__name__ == "books_per_year"
+    with pytest.raises(KeyError):
+        find_report("scan_table")
+    main([sf001, "trips_per_month", "--output", str(tmp_path / "months")])
+    assert scan_parquet(spark, str(tmp_path / "months")).count() > 0
