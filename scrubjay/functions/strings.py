@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def contains_any(col: Column, parts) -> Column:
+    """True when the value contains any of the literal ``parts`` (a byte-level search)."""
+    tests = [col.contains(p) for p in parts]
+    return reduce(lambda acc, t: acc | t, tests[1:], tests[0])
+
+
 def split_string(col: Column, pattern: str) -> Column:
     """Split at every match of a Java regular expression, keeping every empty part,
     trailing ones included."""
@@ -23,8 +31,12 @@ def replace_regex(col: Column, pattern: str, repl: str) -> Column:
 
 
 def delete_chars(col: Column, chars: str) -> Column:
-    """Delete every occurrence of each listed character."""
-    return F.translate(col, chars, "")
+    """Delete every occurrence of each listed character.
+
+    Values holding none of them are passed through after a byte search, without the
+    per-character rebuild that ``translate`` does.
+    """
+    return F.when(contains_any(col, list(chars)), F.translate(col, chars, "")).otherwise(col)
 
 
 def trim_spaces(col: Column) -> Column:

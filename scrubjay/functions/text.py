@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubjay.functions.strings import delete_chars, replace_regex, trim_spaces
+from scrubjay.functions.strings import contains_any, delete_chars, replace_regex, trim_spaces
 
 # Literal find -> replace pairs that repair accented letters which were decoded twice.
 # Numbered 1 to 18 in the order the books job applies them. The "?" is a real question mark.
@@ -48,6 +48,8 @@ QUOTE_CHARS = '\\"'
 # Whitespace collapsed into one space: space, tab, LF, CR, vertical tab and form feed.
 # No-break and other Unicode spaces are not included and survive.
 WHITESPACE_RUN = r"[ \t\n\r\x0B\f]+"
+# The same characters other than the space, which alone never needs collapsing.
+OTHER_WHITESPACE = ("\t", "\n", "\r", "\x0b", "\f")
 
 
 def mojibake_rules(corrected: bool = False) -> tuple[tuple[str, str], ...]:
@@ -63,9 +65,16 @@ def replace_all(col: Column, find: str, repl: str) -> Column:
 
 
 def fix_mojibake(col: Column, rules=None, corrected: bool = False) -> Column:
-    """Apply the replacement rules one after another, each to the previous result."""
+    """Apply the replacement rules one after another, each to the previous result.
+
+    A rule can only fire where one of its find strings occurs, so a value holding none of
+    the characters that begin them is returned as is after a few substring tests; the
+    full chain runs only on values that may change.
+    """
     ordered = mojibake_rules(corrected) if rules is None else rules
-    return reduce(lambda acc, rule: replace_all(acc, rule[0], rule[1]), ordered, col)
+    chained = reduce(lambda acc, rule: replace_all(acc, rule[0], rule[1]), ordered, col)
+    leads = sorted({find[0] for find, _ in ordered})
+    return F.when(contains_any(col, leads), chained).otherwise(col)
 
 
 def strip_quotes(col: Column) -> Column:
@@ -84,8 +93,14 @@ def slashes_to_commas(col: Column) -> Column:
 
 
 def collapse_whitespace(col: Column) -> Column:
-    """Reduce each whitespace run to one space, then drop a leading and trailing space."""
-    return trim_spaces(replace_regex(col, WHITESPACE_RUN, " "))
+    """Reduce each whitespace run to one space, then drop a leading and trailing space.
+
+    A value with no tab, line break, vertical tab, form feed, double space or outer space is
+    already collapsed; it skips the regular expression, which would decode and re-encode
+    every string.
+    """
+    may_change = contains_any(col, [*OTHER_WHITESPACE, "  "]) | col.startswith(" ") | col.endswith(" ")
+    return F.when(may_change, trim_spaces(replace_regex(col, WHITESPACE_RUN, " "))).otherwise(col)
 
 
 def clean_title(col: Column, corrected: bool = False) -> Column:

@@ -105,3 +105,16 @@ def test_catalog_refresh(spark, books_csv, tmp_path):
     counts = {r.output: r.row_count for r in catalog_refresh(
         spark, {"books": books_csv, "users": str(users), "ratings": str(ratings)}, str(tmp_path / "cat")).collect()}
     assert counts == {"books": 3, "users": 3, "ratings": 2, "books_clean": 3, "users_clean": 3}
+
+
+def test_books_job_accepts_published_headers(spark, tmp_path):
+    published = BOOKS_CSV.replace(
+        "isbn,book_title,book_author,year_of_publication,publisher,image_url_s,image_url_m,image_url_l",
+        "ISBN,Book-Title,Book-Author,Year-Of-Publication,Publisher,Image-URL-S,Image-URL-M,Image-URL-L",
+    )
+    path = tmp_path / "published.csv"
+    path.write_text(published)
+    run = books_job(spark, str(path), str(tmp_path / "out"))
+    assert run.cleaned.columns == ["isbn", "title", "author", "year", "publisher",
+                                   "image_url_small", "image_url_medium", "image_url_large"]
+    assert run.rows_written == 3
