@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scrubjay.functions.strings import array_size, replace_regex, split_string, title_case, upper_case
+from scrubjay.functions.strings import array_size, split_string, title_case, upper_case
 
 # Location parts that mean "not given"; NULL (a missing part) counts as well.
 PLACEHOLDERS: tuple[str, ...] = ("", "n/a", ",")
@@ -44,7 +44,7 @@ def title_words(col: Column) -> Column:
 def normalize_place(col: Column, abbreviations=ABBREVIATIONS) -> Column:
     """Upper-case a listed abbreviation; otherwise hyphens and slashes become spaces and the
     words are title-cased. NULL stays NULL."""
-    spaced = replace_regex(col, "[-/]", " ")
+    spaced = F.replace(F.replace(col, F.lit("-"), F.lit(" ")), F.lit("/"), F.lit(" "))
     return F.when(in_list(col, abbreviations), upper_case(col)).otherwise(title_words(spaced))
 
 
