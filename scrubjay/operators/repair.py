@@ -85,6 +85,20 @@ def repair_shifted_rows(df: DataFrame, corrected: bool = False) -> DataFrame:
     return df.withColumns(updates)
 
 
+def _strict_checks(title: Column, author: Column, year: Column) -> tuple[Column, Column, Column]:
+    """(unsplit_shift, repaired year, bad_year) for one row, each never NULL but the year."""
+    unsplit = F.coalesce(is_four_digit(author), F.lit(False)) & title.isNotNull() & ~has_separator(title)
+    repaired_year = F.when(is_shifted(title, author), author).otherwise(year)
+    bad_year = repaired_year.isNotNull() & cast_string_int(repaired_year).isNull()
+    return unsplit, repaired_year, bad_year
+
+
+def strict_reject_count() -> Column:
+    """Aggregate: the number of rows a strict books run refuses (cleaned column names)."""
+    unsplit, _, bad_year = _strict_checks(F.col("title"), F.col("author"), F.col("year"))
+    return F.count_if(unsplit | bad_year)
+
+
 def strict_rejects(df: DataFrame, key: str = "isbn") -> DataFrame:
     """Rows a strict books run refuses, one per row and failed check: ``key``, ``reason``,
     ``value``.
@@ -96,10 +110,8 @@ def strict_rejects(df: DataFrame, key: str = "isbn") -> DataFrame:
 
     The checks are evaluated in one pass with no shuffle.
     """
-    title, author = F.col("title"), F.col("author")
-    unsplit = F.coalesce(is_four_digit(author), F.lit(False)) & title.isNotNull() & ~has_separator(title)
-    repaired_year = F.when(is_shifted(title, author), author).otherwise(F.col("year"))
-    bad_year = repaired_year.isNotNull() & cast_string_int(repaired_year).isNull()
+    author = F.col("author")
+    unsplit, repaired_year, bad_year = _strict_checks(F.col("title"), author, F.col("year"))
     checks = F.array(
         F.struct(unsplit.alias("failed"), F.lit("unsplit_shift").alias("reason"), author.alias("value")),
         F.struct(bad_year.alias("failed"), F.lit("bad_year").alias("reason"), repaired_year.alias("value")),

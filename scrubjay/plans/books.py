@@ -16,14 +16,14 @@ import argparse
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.casts import cast_string_int
 from scrubjay.functions.text import clean_title
 from scrubjay.operators.profile import profile_table
 from scrubjay.operators.relational import ranked_counts, rename_columns
-from scrubjay.operators.repair import repair_shifted_rows, strict_rejects
+from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
 from scrubjay.sources.sinks import sink_named_outputs, write_counted
 
@@ -113,11 +113,19 @@ def clean_books_schema() -> str:
 
 def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bool = False,
               dialect: str = "quoted") -> BooksRun:
-    """Profile renamed books, optionally refuse unconvertible rows, clean and write."""
-    profile = profile_table(books, key="isbn").collect()
+    """Profile renamed books, optionally refuse unconvertible rows, clean and write.
+
+    Two passes over the input: the profile, then the write. In strict mode the rows to
+    refuse are counted while the profile scans, and nothing is written if there are any.
+    """
+    checked, observation = books, None
+    if strict:
+        observation = Observation()
+        checked = books.observe(observation, strict_reject_count().alias("refused"))
+    profile = profile_table(checked, key="isbn").collect()
     for row in profile:
         log.info("books profile: %s", row.asDict())
-    if strict and not strict_rejects(books).isEmpty():
+    if observation is not None and observation.get["refused"]:
         raise StrictRunError("strict books run refused rows; nothing was written")
     cleaned = clean_books(books, corrected=corrected)
     writers = {"quoted": sink_csv_quoted, "plain": sink_csv}

@@ -118,3 +118,11 @@ def test_books_job_accepts_published_headers(spark, tmp_path):
     assert run.cleaned.columns == ["isbn", "title", "author", "year", "publisher",
                                    "image_url_small", "image_url_medium", "image_url_large"]
     assert run.rows_written == 3
+
+
+def test_strict_books_job_writes_a_clean_catalogue(spark, tmp_path):
+    clean = "\n".join(line for line in BOOKS_CSV.splitlines()[:3]) + "\n"
+    path = tmp_path / "clean.csv"
+    path.write_text(clean)
+    run = books_job(spark, str(path), str(tmp_path / "out"), strict=True)
+    assert run.rows_written == 2 and scan_csv(spark, str(tmp_path / "out")).count() == 2
