@@ -7,7 +7,8 @@ shuffle, so it scales with the number of input files and executors.
 
 Usage::
 
-    spark-submit --py-files scrubjay.zip scrubjay/plans/books.py SOURCE TARGET [--corrected] [--strict] [--plain]
+    spark-submit --py-files scrubjay.zip scrubjay/plans/books.py SOURCE TARGET [--corrected] [--strict]
+        [--format quoted|plain|parquet] [--report-root ROOT | --report-only]
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from scrubjay.operators.profile import profile_table
 from scrubjay.operators.relational import ranked_counts, rename_columns
 from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
+from scrubjay.sources.parquet import sink_parquet
 from scrubjay.sources.sinks import sink_named_outputs, write_counted
 
 log = logging.getLogger(__name__)
@@ -128,17 +130,18 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
     if observation is not None and observation.get["refused"]:
         raise StrictRunError("strict books run refused rows; nothing was written")
     cleaned = clean_books(books, corrected=corrected)
-    writers = {"quoted": sink_csv_quoted, "plain": sink_csv}
+    writers = {"quoted": sink_csv_quoted, "plain": sink_csv, "parquet": sink_parquet}
     if dialect not in writers:
-        raise ValueError(f"unknown CSV dialect {dialect!r}")
+        raise ValueError(f"unknown output format {dialect!r}")
     written = write_counted(cleaned, lambda df: writers[dialect](df, target))
     return BooksRun(cleaned, profile, written)
 
 
 def books_job(spark: SparkSession, source: str, target: str, corrected: bool = False,
               strict: bool = False, dialect: str = "quoted") -> BooksRun:
-    """Read the catalogue CSV at ``source`` (all columns as text) and write cleaned CSV to
-    ``target``, replacing earlier output there."""
+    """Read the catalogue CSV at ``source`` (all columns as text) and write the cleaned rows
+    to ``target``, replacing earlier output there. ``dialect`` is ``quoted`` (all-quoted
+    CSV), ``plain`` (minimal quoting, backslash escapes) or ``parquet``."""
     books = rename_books(scan_csv(spark, source))
     return run_books(books, target, corrected=corrected, strict=strict, dialect=dialect)
 
@@ -180,15 +183,21 @@ def main(argv: list[str] | None = None) -> None:
 
     parser = argparse.ArgumentParser(description="Clean a book catalogue CSV.")
     parser.add_argument("source")
-    parser.add_argument("target")
+    parser.add_argument("target", help="output folder (the report root with --report-only)")
     parser.add_argument("--corrected", action="store_true", help="corrected repair and mojibake order")
     parser.add_argument("--strict", action="store_true", help="abort, writing nothing, on unconvertible rows")
-    parser.add_argument("--plain", action="store_true", help="write plain CSV with backslash escapes")
+    parser.add_argument("--format", default="quoted", choices=("quoted", "plain", "parquet"),
+                        help="all-quoted CSV, plain CSV with backslash escapes, or Parquet")
     parser.add_argument("--report-root", help="also write recent books and author counts here")
+    parser.add_argument("--report-only", action="store_true",
+                        help="write only recent_books and author_counts under TARGET")
     args = parser.parse_args(argv)
     spark = build_session("books")
+    if args.report_only:
+        books_report_job(spark, args.source, args.target).show()
+        return
     run = books_job(spark, args.source, args.target, corrected=args.corrected, strict=args.strict,
-                    dialect="plain" if args.plain else "quoted")
+                    dialect=args.format)
     for row in run.profile:
         print(row.asDict())
     if args.report_root:

@@ -7,6 +7,7 @@ instead of re-parsing a multi-line CSV file, which Spark can only read one task
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Mapping
 from functools import reduce
 
@@ -47,3 +48,19 @@ def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], raw_root: s
         land_table(spark, source, target)
         tables[name] = target
     return landed_counts(spark, tables)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``RAW_ROOT NAME=CSV [NAME=CSV ...]``: land CSV files as raw-zone tables."""
+    from scrubjay.session import build_session
+
+    parser = argparse.ArgumentParser(description="Land raw CSV files as Parquet tables of text.")
+    parser.add_argument("raw_root")
+    parser.add_argument("sources", nargs="+", help="NAME=PATH, for example books=landing/Books.csv")
+    args = parser.parse_args(argv)
+    sources = dict(item.split("=", 1) for item in args.sources)
+    land_raw_tables(build_session("landing"), sources, args.raw_root).show()
+
+
+if __name__ == "__main__":
+    main()

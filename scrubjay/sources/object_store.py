@@ -9,6 +9,8 @@ talk to several buckets with different keys without changing global state.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
@@ -53,3 +55,20 @@ def copy_table(spark: SparkSession, source: str, target: str, key_file: str | No
     df = scan_parquet(spark, source, _options_for(source, key_file))
     sink_parquet(df, target, _options_for(target, key_file))
     return scan_parquet(spark, target, _options_for(target, key_file))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``copy SOURCE TARGET [--key-file KEY]``: copy a Parquet table between locations."""
+    from scrubjay.session import build_session
+
+    parser = argparse.ArgumentParser(description="Copy a Parquet table between local paths and object stores.")
+    parser.add_argument("source")
+    parser.add_argument("target")
+    parser.add_argument("--key-file", help="service-account key for object-store URIs")
+    args = parser.parse_args(argv)
+    spark = build_session("copy", session_settings(args.key_file) if args.key_file else None)
+    print(copy_table(spark, args.source, args.target, args.key_file).count(), "rows copied")
+
+
+if __name__ == "__main__":
+    main()

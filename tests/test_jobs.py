@@ -126,3 +126,18 @@ def test_strict_books_job_writes_a_clean_catalogue(spark, tmp_path):
     path.write_text(clean)
     run = books_job(spark, str(path), str(tmp_path / "out"), strict=True)
     assert run.rows_written == 2 and scan_csv(spark, str(tmp_path / "out")).count() == 2
+
+
+def test_command_lines(spark, books_csv, tmp_path):
+    from scrubjay.plans.books import main as books_main
+    from scrubjay.sources.landing import main as landing_main
+    from scrubjay.sources.object_store import main as copy_main
+    from scrubjay.sources.parquet import scan_parquet
+
+    books_main([books_csv, str(tmp_path / "pq"), "--format", "parquet"])
+    assert scan_parquet(spark, str(tmp_path / "pq")).count() == 3
+    books_main([books_csv, str(tmp_path / "rep"), "--report-only"])
+    assert scan_csv(spark, str(tmp_path / "rep" / "author_counts")).count() == 3
+    landing_main([str(tmp_path / "raw"), f"books={books_csv}"])
+    copy_main([str(tmp_path / "raw" / "books"), str(tmp_path / "copy")])
+    assert scan_parquet(spark, str(tmp_path / "copy")).count() == 3

@@ -66,3 +66,12 @@ def test_trip_streams_count_late_rows(spark, tmp_path):
     assert counts == {(2024, 1): 3, (2023, 12): 1, (None, None): 1, (2002, 3): 1}
     enriched = scan_parquet(spark, str(tmp_path / "enriched"))
     assert enriched.count() == 6 and enriched.filter(F.col("pickup_year").isNull()).count() == 1
+
+
+def test_stream_command_line(spark, tmp_path):
+    from scrubjay.streaming.run import main
+
+    landing = str(tmp_path / "landing")
+    csv_quoted_writer(_books(spark, 0, 12).repartition(2), trim=False).mode("append").csv(landing)
+    main(["books", landing, str(tmp_path / "table"), str(tmp_path / "ck")])
+    assert scan_parquet(spark, str(tmp_path / "table")).count() == 12
