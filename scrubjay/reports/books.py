@@ -318,6 +318,18 @@ def books_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_books_report(spark, cleaned_books(spark, tables_dir), run_dir(spark, "books-report"))
 
 
+BOOKS_CLEAN_PROFILE_SQL = sql.profile_sql(
+    CLEAN_BOOKS_SQL, [(c, "int" if c == "year" else "string") for c in CLEAN_BOOK_COLUMNS], key="isbn"
+)
+
+
+def books_clean_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile of the cleaned catalogue: types after the casts, rows, NULLs and NULL shares
+    per column, and distinct ISBNs. Set beside ``books_profile`` it shows how many years
+    the lenient cast turned into NULL and how many empty fields the CSV reading dropped."""
+    return profile_table(cleaned_books(spark, tables_dir), key="isbn")
+
+
 def books_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned books per exact publisher string, largest first."""
     return ranked_counts(cleaned_books(spark, tables_dir), "publisher", name="count")
