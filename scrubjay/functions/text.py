@@ -59,22 +59,42 @@ def mojibake_rules(corrected: bool = False) -> tuple[tuple[str, str], ...]:
     return tuple(MOJIBAKE_RULES[number - 1] for number in CORRECTED_ORDER)
 
 
+def _leads(rules) -> list[str]:
+    """The first characters of the rules' find strings; no rule fires without one."""
+    return sorted({find[0] for find, _ in rules})
+
+
 def replace_all(col: Column, find: str, repl: str) -> Column:
     """Replace every non-overlapping occurrence of the literal ``find``, left to right."""
     return F.replace(col, F.lit(find), F.lit(repl))
 
 
+def _apply_rules(col: Column, rules) -> Column:
+    return reduce(lambda acc, rule: replace_all(acc, rule[0], rule[1]), rules, col)
+
+
+def _strip(col: Column) -> Column:
+    return F.translate(col, QUOTE_CHARS, "")
+
+
+def _collapse(col: Column) -> Column:
+    return trim_spaces(replace_regex(col, WHITESPACE_RUN, " "))
+
+
+def _needs_collapse(col: Column) -> Column:
+    """Whether collapsing can change the value: another whitespace character than the
+    space, a double space, or an outer space."""
+    return contains_any(col, [*OTHER_WHITESPACE, "  "]) | col.startswith(" ") | col.endswith(" ")
+
+
 def fix_mojibake(col: Column, rules=None, corrected: bool = False) -> Column:
     """Apply the replacement rules one after another, each to the previous result.
 
     A rule can only fire where one of its find strings occurs, so a value holding none of
-    the characters that begin them is returned as is after a few substring tests; the
-    full chain runs only on values that may change.
+    the characters that begin them is returned as is after a few substring tests.
     """
     ordered = mojibake_rules(corrected) if rules is None else rules
-    chained = reduce(lambda acc, rule: replace_all(acc, rule[0], rule[1]), ordered, col)
-    leads = sorted({find[0] for find, _ in ordered})
-    return F.when(contains_any(col, leads), chained).otherwise(col)
+    return F.when(contains_any(col, _leads(ordered)), _apply_rules(col, ordered)).otherwise(col)
 
 
 def strip_quotes(col: Column) -> Column:
@@ -95,15 +115,21 @@ def slashes_to_commas(col: Column) -> Column:
 def collapse_whitespace(col: Column) -> Column:
     """Reduce each whitespace run to one space, then drop a leading and trailing space.
 
-    A value with no tab, line break, vertical tab, form feed, double space or outer space is
-    already collapsed; it skips the regular expression, which would decode and re-encode
-    every string.
+    An already collapsed value skips the regular expression, which would decode and
+    re-encode every string.
     """
-    may_change = contains_any(col, [*OTHER_WHITESPACE, "  "]) | col.startswith(" ") | col.endswith(" ")
-    return F.when(may_change, trim_spaces(replace_regex(col, WHITESPACE_RUN, " "))).otherwise(col)
+    return F.when(_needs_collapse(col), _collapse(col)).otherwise(col)
 
 
 def clean_title(col: Column, corrected: bool = False) -> Column:
-    """The books job's title cleaning: mojibake, quotes, ampersands, slashes, whitespace."""
-    fixed = fix_mojibake(col, corrected=corrected)
-    return collapse_whitespace(slashes_to_commas(decode_ampersands(strip_quotes(fixed))))
+    """The books job's title cleaning: mojibake, quotes, ampersands, slashes, whitespace.
+
+    A title that holds nothing any step acts on (no mojibake lead character, backslash,
+    double quote, ``&amp;``, slash, tab or line break, double or outer space) is returned
+    as is after a few byte searches; the others go through all five steps. The test looks
+    only at the raw title, so the expression stays linear in the number of steps.
+    """
+    rules = mojibake_rules(corrected)
+    cleaned = _collapse(slashes_to_commas(decode_ampersands(_strip(_apply_rules(col, rules)))))
+    acted_on = contains_any(col, [*_leads(rules), *QUOTE_CHARS, "&amp;", "/"]) | _needs_collapse(col)
+    return F.when(acted_on, cleaned).otherwise(col)
