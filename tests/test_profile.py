@@ -45,3 +45,26 @@ def test_group_counts_keep_null_and_sort(spark):
     assert sorted(group_count(df, "k").collect(), key=lambda r: -r["count"])[0]["k"] is None
     counts = [r["count"] for r in ranked_counts(df, "k").collect()]
     assert counts == [3, 2, 1]
+
+
+def test_first_rows_is_bounded_and_exact(spark):
+    import pytest
+
+    from scrubjay.operators.relational import FIRST_ROWS_LIMIT, first_rows
+
+    df = spark.range(0, 5000, numPartitions=16).selectExpr("id", "id * 2 AS twice")
+    few = first_rows(df.filter("id % 7 = 3"), 10).collect()
+    assert len(few) == 10 and all(r.id % 7 == 3 and r.twice == 2 * r.id for r in few)
+    assert first_rows(df.filter("id < 4"), 10).count() == 4
+    with pytest.raises(ValueError):
+        first_rows(df, FIRST_ROWS_LIMIT + 1)
+
+
+def test_write_counted_counts_what_was_written(spark, tmp_path):
+    from scrubjay.sources.parquet import scan_parquet, sink_parquet
+    from scrubjay.sources.sinks import write_counted
+
+    df = spark.range(0, 1234, numPartitions=5)
+    assert write_counted(df, lambda d: sink_parquet(d, str(tmp_path / "t"))) == 1234
+    assert scan_parquet(spark, str(tmp_path / "t")).count() == 1234
+    assert write_counted(df.limit(0), lambda d: sink_parquet(d, str(tmp_path / "e"))) == 0
