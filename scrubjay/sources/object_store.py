@@ -22,9 +22,10 @@ def is_object_store(uri: str) -> bool:
     return uri.startswith(OBJECT_STORE_SCHEMES)
 
 
-def object_store_settings(key_file: str) -> dict[str, str]:
-    """Hadoop settings for Cloud Storage with a service-account JSON key file."""
-    return {
+def object_store_settings(key_file: str, grpc: bool = False) -> dict[str, str]:
+    """Hadoop settings for Cloud Storage with a service-account JSON key file; ``grpc``
+    switches the connector to its gRPC transport."""
+    settings = {
         "fs.gs.impl": "com.google.cloud.hadoop.fs.gcs.GoogleHadoopFileSystem",
         "fs.AbstractFileSystem.gs.impl": "com.google.cloud.hadoop.fs.gcs.GoogleHadoopFS",
         "fs.gs.auth.type": "SERVICE_ACCOUNT_JSON_KEYFILE",
@@ -32,29 +33,33 @@ def object_store_settings(key_file: str) -> dict[str, str]:
         "google.cloud.auth.service.account.enable": "true",
         "google.cloud.auth.service.account.json.keyfile": key_file,
     }
+    if grpc:
+        settings["fs.gs.grpc.enable"] = "true"
+    return settings
 
 
-def session_settings(key_file: str) -> dict[str, str]:
+def session_settings(key_file: str, grpc: bool = False) -> dict[str, str]:
     """The same settings in ``spark.hadoop.*`` form, for building a session up front."""
-    return {f"spark.hadoop.{key}": value for key, value in object_store_settings(key_file).items()}
+    return {f"spark.hadoop.{key}": value for key, value in object_store_settings(key_file, grpc).items()}
 
 
-def _options_for(uri: str, key_file: str | None) -> dict[str, str]:
+def _options_for(uri: str, key_file: str | None, grpc: bool = False) -> dict[str, str]:
     if key_file and is_object_store(uri):
-        return object_store_settings(key_file)
+        return object_store_settings(key_file, grpc)
     return {}
 
 
-def copy_table(spark: SparkSession, source: str, target: str, key_file: str | None = None) -> DataFrame:
+def copy_table(spark: SparkSession, source: str, target: str, key_file: str | None = None,
+               grpc: bool = False) -> DataFrame:
     """Read Parquet at ``source`` and write it as Parquet to ``target``; return the copy.
 
     Either location may be a local path or an object-store URI; object-store access
     authenticates with ``key_file``. Earlier output at ``target`` is replaced, and nothing is
     written anywhere else.
     """
-    df = scan_parquet(spark, source, _options_for(source, key_file))
-    sink_parquet(df, target, _options_for(target, key_file))
-    return scan_parquet(spark, target, _options_for(target, key_file))
+    df = scan_parquet(spark, source, _options_for(source, key_file, grpc))
+    sink_parquet(df, target, _options_for(target, key_file, grpc))
+    return scan_parquet(spark, target, _options_for(target, key_file, grpc))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -65,9 +70,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source")
     parser.add_argument("target")
     parser.add_argument("--key-file", help="service-account key for object-store URIs")
+    parser.add_argument("--grpc", action="store_true", help="use the connector's gRPC transport")
     args = parser.parse_args(argv)
-    spark = build_session("copy", session_settings(args.key_file) if args.key_file else None)
-    print(copy_table(spark, args.source, args.target, args.key_file).count(), "rows copied")
+    spark = build_session("copy", session_settings(args.key_file, args.grpc) if args.key_file else None)
+    print(copy_table(spark, args.source, args.target, args.key_file, args.grpc).count(), "rows copied")
 
 
 if __name__ == "__main__":

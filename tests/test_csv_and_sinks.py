@@ -110,6 +110,8 @@ def test_object_store_settings():
     assert settings["fs.gs.auth.type"] == "SERVICE_ACCOUNT_JSON_KEYFILE"
     assert all(k.startswith("spark.hadoop.") for k in session_settings("/secrets/key.json"))
     assert is_object_store("gs://bucket/x") and not is_object_store("/tmp/x")
+    assert object_store_settings("/secrets/key.json", grpc=True)["fs.gs.grpc.enable"] == "true"
+    assert "fs.gs.grpc.enable" not in settings
 
 
 def test_report_runner_finds_reports_and_writes(spark, sf001, tmp_path):

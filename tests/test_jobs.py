@@ -74,6 +74,9 @@ def test_users_job_and_strict(spark, tmp_path):
     rows = sorted(tuple(r) for r in run.cleaned.collect())
     assert rows[0] == (1, "nyc, new york, usa", 34, "NYC", "New York", "USA")
     assert rows[2] == (3, "lyon, n/a,", 0, "Lyon", "N A,", "Unknown")
+    shown = users_job(spark, str(path))
+    assert shown.rows_written == 0 and shown.cleaned.count() == 3
+    assert {r["column"]: r.null_pct for r in shown.null_pct}["age"] == 33
     bad = tmp_path / "bad.csv"
     bad.write_text(USERS_CSV + "4,\"x\",NaN\n")
     with pytest.raises(UsersStrictError):
