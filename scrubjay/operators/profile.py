@@ -7,6 +7,7 @@ turned into one row per column without leaving the JVM.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -164,3 +165,24 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
             for i, c in enumerate(names)
         ],
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``PATH [--csv] [--key COL] [--approx]``: profile any Parquet or CSV table."""
+    from scrubjay.session import build_session
+    from scrubjay.sources.csv import scan_csv
+
+    parser = argparse.ArgumentParser(description="Profile a table: types, rows, NULLs, distinct values.")
+    parser.add_argument("path")
+    parser.add_argument("--csv", action="store_true", help="read quoted-dialect CSV (all text) instead of Parquet")
+    parser.add_argument("--key", help="column whose exact distinct count to report")
+    parser.add_argument("--approx", action="store_true", help="estimate distinct values of every column")
+    args = parser.parse_args(argv)
+    spark = build_session("profile")
+    df = scan_csv(spark, args.path) if args.csv else spark.read.parquet(args.path)
+    result = profile_approx(df) if args.approx else profile_table(df, key=args.key)
+    result.show(len(df.columns), truncate=False)
+
+
+if __name__ == "__main__":
+    main()

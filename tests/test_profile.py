@@ -68,3 +68,11 @@ def test_write_counted_counts_what_was_written(spark, tmp_path):
     assert write_counted(df, lambda d: sink_parquet(d, str(tmp_path / "t"))) == 1234
     assert scan_parquet(spark, str(tmp_path / "t")).count() == 1234
     assert write_counted(df.limit(0), lambda d: sink_parquet(d, str(tmp_path / "e"))) == 0
+
+
+def test_profile_command_line(spark, sf001, capsys):
+    from scrubjay.operators.profile import main
+
+    main([f"{sf001}/ratings_raw.parquet", "--key", "isbn"])
+    out = capsys.readouterr().out
+    assert "book_rating" in out and "distinct_count" in out

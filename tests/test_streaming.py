@@ -75,3 +75,22 @@ def test_stream_command_line(spark, tmp_path):
     csv_quoted_writer(_books(spark, 0, 12).repartition(2), trim=False).mode("append").csv(landing)
     main(["books", landing, str(tmp_path / "table"), str(tmp_path / "ck")])
     assert scan_parquet(spark, str(tmp_path / "table")).count() == 12
+
+
+def test_continuous_stream_stopped_and_restarted(spark, tmp_path):
+    landing, target, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    csv_quoted_writer(_books(spark, 0, 25).repartition(2), trim=False).mode("append").csv(landing)
+    query = books_stream_clean(spark, landing, target, checkpoint, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert scan_parquet(spark, target).count() == 25
+    csv_quoted_writer(_books(spark, 25, 15).repartition(2), trim=False).mode("append").csv(landing)
+    query = books_stream_clean(spark, landing, target, checkpoint, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    isbns = [r.isbn for r in scan_parquet(spark, target).collect()]
+    assert len(isbns) == 40 and len(set(isbns)) == 40
