@@ -179,7 +179,7 @@ def books_report_job(spark: SparkSession, source: str, root: str, after_year: in
 
 
 def main(argv: list[str] | None = None) -> None:
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Clean a book catalogue CSV.")
     parser.add_argument("source")
@@ -191,8 +191,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--report-root", help="also write recent books and author counts here")
     parser.add_argument("--report-only", action="store_true",
                         help="write only recent_books and author_counts under TARGET")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session("books")
+    spark = job_session("books", args)
     if args.report_only:
         books_report_job(spark, args.source, args.target).show()
         return

@@ -43,15 +43,16 @@ def catalog_refresh(spark: SparkSession, sources: Mapping[str, str], root: str)
 
 
 def main(argv: list[str] | None = None) -> None:
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Land and clean the whole catalogue.")
     parser.add_argument("books")
     parser.add_argument("users")
     parser.add_argument("ratings")
     parser.add_argument("root")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session("catalog")
+    spark = job_session("catalog", args)
     sources = {"books": args.books, "users": args.users, "ratings": args.ratings}
     catalog_refresh(spark, sources, args.root).show()
 

@@ -26,6 +26,20 @@ def build_session(app_name: str, settings: dict[str, str] | None = None) -> Spar
     return builder.getOrCreate()
 
 
+def add_storage_arguments(parser) -> None:
+    """Command-line options for object-store access, shared by the job entry points."""
+    parser.add_argument("--key-file", help="service-account key file for gs:// locations")
+    parser.add_argument("--grpc", action="store_true", help="use the object-store connector's gRPC transport")
+
+
+def job_session(app_name: str, args) -> SparkSession:
+    """A session for a command-line job, with object-store access when a key file is given."""
+    from scrubjay.sources.object_store import session_settings
+
+    key_file = getattr(args, "key_file", None)
+    return build_session(app_name, session_settings(key_file, getattr(args, "grpc", False)) if key_file else None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -124,3 +124,16 @@ def test_report_runner_finds_reports_and_writes(spark, sf001, tmp_path):
         find_report("scan_table")
     main([sf001, "trips_per_month", "--output", str(tmp_path / "months")])
     assert scan_parquet(spark, str(tmp_path / "months")).count() > 0
+
+
+def test_job_session_passes_object_store_settings():
+    import argparse
+
+    from scrubjay.session import add_storage_arguments
+
+    parser = argparse.ArgumentParser()
+    add_storage_arguments(parser)
+    # The key path is made up for the test.
+    args = parser.parse_args(["--key-file", "/secrets/key.json", "--grpc"])
+    assert args.key_file == "/secrets/key.json" and args.grpc
+    assert session_settings(args.key_file, args.grpc)["spark.hadoop.fs.gs.grpc.enable"] == "true"
