@@ -31,10 +31,31 @@ def stream_fare_enrich(spark: SparkSession, source_dir: str, target: str, checkp
                         name="trips_fare_enrich")
 
 
+# State partitions of the month counts: the state holds one row per pickup month, so a
+# few partitions suffice whatever the input rate, and each micro-batch commits every one.
+MONTH_STATE_PARTITIONS = 8
+
+
+def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A sibling session with the caller's settings and its own shuffle partition count.
+
+    A stateful stream keeps the shuffle partition count it starts with for its whole life
+    (it is stored in the checkpoint); a sibling session sets it without touching the
+    caller's session.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def stream_month_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                         schema: T.StructType, min_fare: float = MIN_FARE,
-                       max_files: int = MAX_FILES_PER_BATCH,
-                        processing_time: str | None = None):
+                        max_files: int = MAX_FILES_PER_BATCH,
+                        processing_time: str | None = None,
+                        state_partitions: int = MONTH_STATE_PARTITIONS):
     """Keep ``target`` holding the current count of fare trips per pickup (year, month).
 
     The counts live in the stream's state store, one row per (year, month) seen, so state
@@ -42,7 +63,8 @@ def stream_month_counts(spark: SparkSession, source_dir: str, target: str, check
     month is added to that month whenever it arrives. Each batch overwrites ``target`` with
     the complete counts, so replaying a batch after a restart writes the same table again.
     """
-    counts = month_counts(fare_trips(parquet_stream(spark, source_dir, schema, max_files), min_fare))
+    session = _stream_session(spark, state_partitions)
+    counts = month_counts(fare_trips(parquet_stream(session, source_dir, schema, max_files), min_fare))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         sink_parquet(batch, target)
