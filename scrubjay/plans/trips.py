@@ -8,7 +8,7 @@ single writer task of a one-file export.
 Usage::
 
     spark-submit --py-files scrubjay.zip scrubjay/plans/trips.py SOURCE TARGET \
-        [--all] [--format csv|parquet] [--rows N] [--min-fare X] [--key-file KEY]
+        [--all] [--format csv|parquet] [--rows N] [--min-fare X] [--key-file KEY [--grpc]]
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def trips_enrich_job(spark: SparkSession, source: str, target: str, min_fare: fl
 
 
 def main(argv: list[str] | None = None) -> None:
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Filter and enrich taxi trips.")
     parser.add_argument("source")
@@ -108,9 +108,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
     parser.add_argument("--rows", type=int, default=EXPORT_ROWS)
     parser.add_argument("--min-fare", type=float, default=MIN_FARE)
-    parser.add_argument("--key-file", help="service-account key for object-store URIs")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session("trips")
+    spark = job_session("trips", args)
     if args.all:
         trips_enrich_job(spark, args.source, args.target, args.min_fare, args.key_file)
     else:

@@ -144,3 +144,14 @@ def test_command_lines(spark, books_csv, tmp_path):
     landing_main([str(tmp_path / "raw"), f"books={books_csv}"])
     copy_main([str(tmp_path / "raw" / "books"), str(tmp_path / "copy")])
     assert scan_parquet(spark, str(tmp_path / "copy")).count() == 3
+
+
+def test_trips_command_line(spark, sf001, tmp_path):
+    from scrubjay.plans.trips import main as trips_main
+    from scrubjay.sources.parquet import scan_parquet
+
+    trips_main([f"{sf001}/yellow_trips.parquet", str(tmp_path / "all"), "--all"])
+    enriched = scan_parquet(spark, str(tmp_path / "all"))
+    assert "pickup_month" in enriched.columns and enriched.filter("fare_amount <= 10").count() == 0
+    trips_main([f"{sf001}/yellow_trips.parquet", str(tmp_path / "ten"), "--format", "parquet"])
+    assert scan_parquet(spark, str(tmp_path / "ten")).count() == 10
