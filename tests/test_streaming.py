@@ -94,3 +94,18 @@ def test_continuous_stream_stopped_and_restarted(spark, tmp_path):
         query.stop()
     isbns = [r.isbn for r in scan_parquet(spark, target).collect()]
     assert len(isbns) == 40 and len(set(isbns)) == 40
+
+
+def test_stream_stopped_while_running_loses_and_repeats_nothing(spark, tmp_path):
+    import time
+
+    landing, target, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    csv_quoted_writer(_books(spark, 0, 60).repartition(6), trim=False).mode("append").csv(landing)
+    query = books_stream_clean(spark, landing, target, checkpoint, max_files=1, processing_time="0 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+        time.sleep(0.05)
+    query.stop()
+    books_stream_clean(spark, landing, target, checkpoint)
+    isbns = [r.isbn for r in scan_parquet(spark, target).collect()]
+    assert len(isbns) == 60 and len(set(isbns)) == 60
