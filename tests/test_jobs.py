@@ -155,3 +155,11 @@ def test_trips_command_line(spark, sf001, tmp_path):
     assert "pickup_month" in enriched.columns and enriched.filter("fare_amount <= 10").count() == 0
     trips_main([f"{sf001}/yellow_trips.parquet", str(tmp_path / "ten"), "--format", "parquet"])
     assert scan_parquet(spark, str(tmp_path / "ten")).count() == 10
+
+
+def test_users_job_accepts_published_headers(spark, tmp_path):
+    path = tmp_path / "users.csv"
+    path.write_text(USERS_CSV.replace("user_id,location,age", "User-ID,Location,Age"))
+    run = users_job(spark, str(path), str(tmp_path / "out"))
+    assert run.cleaned.columns == ["user_id", "location", "age", "city", "region", "country"]
+    assert dict(run.cleaned.dtypes)["user_id"] == "bigint" and run.rows_written == 3
