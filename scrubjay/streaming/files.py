@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from scrubjay.plans.books import RAW_BOOK_COLUMNS, clean_books, rename_books
 from scrubjay.plans.users import clean_users, rename_users
@@ -65,21 +66,42 @@ def users_stream_locations(spark: SparkSession, source_dir: str, target: str, ch
                         name="users_locations")
 
 
-def raw_stream_landing(spark: SparkSession, sources: Mapping[str, str], raw_root: str, checkpoint_root: str,
-                       max_files: int = MAX_FILES_PER_BATCH,
-                       processing_time: str | None = None) -> DataFrame:
-    """Land each dataset's new CSV files into ``<raw_root>/<name>``, every column as text.
+def landing_columns(spark: SparkSession, source_dir: str) -> list[str]:
+    """Column names from the header of the CSV files already in ``source_dir``."""
+    try:
+        return scan_csv(spark, source_dir).schema.fieldNames()
+    except Exception as error:
+        raise ValueError(
+            f"no CSV header to read in {source_dir}; pass the dataset's columns explicitly"
+        ) from error
+
+
+def start_raw_landing(spark: SparkSession, sources: Mapping[str, str], raw_root: str, checkpoint_root: str,
+                      max_files: int = MAX_FILES_PER_BATCH,
+                      processing_time: str | None = None,
+                      columns: Mapping[str, list[str]] | None = None) -> dict[str, StreamingQuery]:
+    """Start landing each dataset's new CSV files into ``<raw_root>/<name>``, every column
+    as text; return the streams by dataset name.
 
-    Each dataset has its own checkpoint under ``checkpoint_root``. The column names come
-    from the header of the files already in each source folder. Returns
-    ``(table_name, row_count)`` of the landed tables once the streams have caught up.
+    Each dataset has its own checkpoint under ``checkpoint_root``. Column names come from
+    ``columns`` when given for a dataset, else from the header of the files already in its
+    source folder (a stream started before any file lands needs them given). Without
+    ``processing_time`` each stream catches up and stops before the next one starts.
     """
-    tables = {}
+    queries = {}
     for name, source_dir in sources.items():
-        header = scan_csv(spark, source_dir).schema
-        target = f"{raw_root.rstrip('/')}/{name}"
-        stream = csv_stream(spark, source_dir, text_schema(header.fieldNames()), max_files)
-        append_files(stream, target, f"{checkpoint_root.rstrip('/')}/{name}", processing_time=processing_time,
-                     name=f"land_{name}")
-        tables[name] = target
-    return landed_counts(spark, tables)
+        names = list((columns or {}).get(name) or landing_columns(spark, source_dir))
+        stream = csv_stream(spark, source_dir, text_schema(names), max_files)
+        queries[name] = append_files(stream, f"{raw_root.rstrip('/')}/{name}",
+                                     f"{checkpoint_root.rstrip('/')}/{name}",
+                                     processing_time=processing_time, name=f"land_{name}")
+    return queries
+
+
+def raw_stream_landing(spark: SparkSession, sources: Mapping[str, str], raw_root: str, checkpoint_root: str,
+                       max_files: int = MAX_FILES_PER_BATCH,
+                       columns: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """Land every CSV file that has arrived, for each dataset, and report the landed tables
+    as ``(table_name, row_count)``. A rerun on the same checkpoints lands only new files."""
+    start_raw_landing(spark, sources, raw_root, checkpoint_root, max_files, None, columns)
+    return landed_counts(spark, {name: f"{raw_root.rstrip('/')}/{name}" for name in sources})

@@ -109,3 +109,26 @@ def test_stream_stopped_while_running_loses_and_repeats_nothing(spark, tmp_path)
     books_stream_clean(spark, landing, target, checkpoint)
     isbns = [r.isbn for r in scan_parquet(spark, target).collect()]
     assert len(isbns) == 60 and len(set(isbns)) == 60
+
+
+def test_landing_stream_needs_columns_before_files_arrive(spark, tmp_path):
+    import pytest
+
+    from scrubjay.streaming.files import landing_columns
+
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    with pytest.raises(ValueError):
+        landing_columns(spark, str(empty))
+    from scrubjay.streaming.files import start_raw_landing
+
+    query_root = str(tmp_path / "raw")
+    running = start_raw_landing(spark, {"ratings": str(empty)}, query_root, str(tmp_path / "ck"),
+                                columns={"ratings": ["user_id", "isbn", "book_rating"]},
+                                processing_time="1 second")
+    running["ratings"].stop()
+    ratings = spark.createDataFrame([(1, "x ", 0), (2, '"y', 7)], "user_id long, isbn string, book_rating int")
+    csv_quoted_writer(ratings, trim=False).mode("append").csv(str(empty))
+    counts = raw_stream_landing(spark, {"ratings": str(empty)}, query_root, str(tmp_path / "ck"),
+                                columns={"ratings": ["user_id", "isbn", "book_rating"]}).collect()
+    assert [tuple(r) for r in counts] == [("ratings", 2)]
