@@ -132,3 +132,13 @@ def test_landing_stream_needs_columns_before_files_arrive(spark, tmp_path):
     counts = raw_stream_landing(spark, {"ratings": str(empty)}, query_root, str(tmp_path / "ck"),
                                 columns={"ratings": ["user_id", "isbn", "book_rating"]}).collect()
     assert [tuple(r) for r in counts] == [("ratings", 2)]
+
+
+def test_landing_stream_command_line(spark, tmp_path, capsys):
+    from scrubjay.streaming.run import main
+
+    users = spark.range(0, 7).selectExpr("id AS user_id", "'paris' AS location", "30.0 AS age")
+    csv_quoted_writer(users).csv(str(tmp_path / "users"))
+    main(["landing", f"users={tmp_path / 'users'}", str(tmp_path / "raw"), str(tmp_path / "ck")])
+    assert scan_parquet(spark, str(tmp_path / "raw" / "users")).count() == 7
+    assert "users" in capsys.readouterr().out
