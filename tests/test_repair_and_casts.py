@@ -60,10 +60,10 @@ def test_strict_rejects(spark):
 
 def test_year_cast(spark):
     values = ["2001", " 1999 ", "+5", "-12", "0007", "0", "2050", "7.0", "1e3", "unknown", "", None,
-              "2147483648", "\t12\n", "١٢"]
+              "2147483648", "\t12\n", "١٢", "-0", "\u20032001", "2001\x00"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, y string")
     got = [r.v for r in df.select("i", cast_string_int(F.col("y")).alias("v")).orderBy("i").collect()]
-    assert got == [2001, 1999, 5, -12, 7, 0, 2050, None, None, None, None, None, None, 12, None]
+    assert got == [2001, 1999, 5, -12, 7, 0, 2050, None, None, None, None, None, None, 12, None, 0, None, None]
 
 
 def test_age_cast(spark):
