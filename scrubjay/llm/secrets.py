@@ -143,9 +143,10 @@ def find_secrets(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     spans = F.transform("found", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
     return (
         versions.drop("secrets")
-        .join(found, blob_of(F.col(text)) == F.col("found blob"), "left")
+        .withColumn("own blob", blob_of(F.col(text)))  # a column of its own, so that an unused text isn't shuffled
+        .join(found, F.col("own blob") == F.col("found blob"), "left")
         .withColumn("secrets", F.coalesce(spans, F.array().cast("array<struct<start:int,kind:string,end:int>>")))
-        .drop("found blob", "found")
+        .drop("own blob", "found blob", "found")
     )
 
 
