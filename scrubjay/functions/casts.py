@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # whitespace (space, tab, LF, CR, vertical tab, form feed). \z anchors at the very end.
 WHOLE_NUMBER = r"^[ \t\n\r\x0B\f]*([+-]?[0-9]+)[ \t\n\r\x0B\f]*\z"
 
+# A decimal number as text, also as Spark writes a double. Text such as '34d' or '0x1p3' is none.
+DECIMAL_NUMBER = r"^[ \t\n\r\x0B\f]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\x0B\f]*\z"
+
 
 def cast_string_int(col: Column, strict: bool = False) -> Column:
     """Text to int: the value of a whole number that fits in 32 bits, else NULL.
@@ -29,7 +32,8 @@ def cast_double_int(col: Column, strict: bool = False) -> Column:
     plausibility range. Text input is read as a decimal number first. With ``strict=True``
     an unconvertible value raises an error instead.
     """
-    converted = col.try_cast("double").try_cast("int")
+    number = F.when(col.cast("string").rlike(DECIMAL_NUMBER), col.try_cast("double"))
+    converted = number.try_cast("int")
     if strict:
         return _raise_unconverted(col, converted, "not convertible to int")
     return converted

@@ -22,8 +22,13 @@ def _columns(df: DataFrame, cols: Sequence[str] | None) -> list[str]:
     return list(df.columns if cols is None else cols)
 
 
+def _named(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _null_count(name: str) -> Column:
-    return F.count_if(F.col(name).isNull())
+    return F.count_if(_named(name).isNull())
 
 
 def _pct(nulls: str, rows: str) -> Column:
@@ -39,11 +44,6 @@ def _per_column(agg_row: DataFrame, entries: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*entries)))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``row_count``: all rows, repeats counted."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """One row: ``row_count``, ``distinct_count`` (NULL counted as one value) and
     ``extra_rows``, the rows beyond one per distinct value.
@@ -53,7 +53,7 @@ def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """
     return df.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(F.col(col))).alias("distinct_count"),
+        F.count_distinct(F.struct(_named(col))).alias("distinct_count"),
     ).withColumn("extra_rows", F.col("row_count") - F.col("distinct_count"))
 
 
@@ -103,14 +103,15 @@ def profile_table(df: DataFrame, key: str | None = None, cols: Sequence[str] | N
     """Per column: ``column``, ``data_type``, ``row_count``, ``null_count``, ``null_pct``,
     and, when ``key`` is given, ``distinct_count`` (on the key's row only; NULL elsewhere).
 
-    The whole profile, distinct count included, is one job over one scan.
+    The counters need one scan, and the distinct count one of the key column.
     """
     names = _columns(df, cols)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("rows")] + [_null_count(c).alias(f"n{i}") for i, c in enumerate(names)]
-    if key is not None:
-        aggs.append(F.count_distinct(F.struct(F.col(key))).alias("distinct"))
     agg_row = df.agg(*aggs)
+    if key is not None:  # apart from the counters, so that only the key is shuffled; both are one row
+        distinct_keys = df.select(_named(key).alias("key")).distinct().agg(F.count(F.lit(1)).alias("distinct"))
+        agg_row = agg_row.join(distinct_keys)
     entries = []
     for i, c in enumerate(names):
         fields = [
@@ -134,14 +135,15 @@ def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
     cost is one scan and a few kilobytes per column whatever the data size, and repeated
     values never raise the estimate.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    has_empty = F.coalesce(F.max(F.when(col.cast("string") == "", 1).otherwise(0)), F.lit(0))  # sketches skip ''
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double") + has_empty
 
 
 def approx_distinct(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None,
                     lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row of distinct-count estimates (as doubles) for the given columns."""
     aliases = list(names) if names is not None else [f"{c}_estimate" for c in cols]
-    return df.agg(*[distinct_estimate(F.col(c), lg_k).alias(a) for c, a in zip(cols, aliases)])
+    return df.agg(*[distinct_estimate(_named(c), lg_k).alias(a) for c, a in zip(cols, aliases)])
 
 
 def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -151,7 +153,7 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(names):
         aggs.append(_null_count(c).alias(f"n{i}"))
-        aggs.append(distinct_estimate(F.col(c), lg_k).alias(f"d{i}"))
+        aggs.append(distinct_estimate(_named(c), lg_k).alias(f"d{i}"))
     agg_row = df.agg(*aggs)
     return _per_column(
         agg_row,
@@ -169,7 +171,7 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
 
 def main(argv: list[str] | None = None) -> None:
     """``PATH [--csv] [--key COL] [--approx]``: profile any Parquet or CSV table."""
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
     from scrubjay.sources.csv import scan_csv
 
     parser = argparse.ArgumentParser(description="Profile a table: types, rows, NULLs, distinct values.")
@@ -177,8 +179,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--csv", action="store_true", help="read quoted-dialect CSV (all text) instead of Parquet")
     parser.add_argument("--key", help="column whose exact distinct count to report")
     parser.add_argument("--approx", action="store_true", help="estimate distinct values of every column")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session("profile")
+    spark = job_session("profile", args)
     df = scan_csv(spark, args.path) if args.csv else spark.read.parquet(args.path)
     result = profile_approx(df) if args.approx else profile_table(df, key=args.key)
     result.show(len(df.columns), truncate=False)

@@ -84,23 +84,6 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[ColumnLike] | None = No
     return df.limit(n)
 
 
-# Largest row count ``first_rows`` hands through the Spark driver.
-FIRST_ROWS_LIMIT = 10_000
-
-
-def first_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any ``n`` rows of ``df`` as a small DataFrame, reading as little input as possible.
-
-    A distributed ``limit`` feeding a write launches every scan task. ``take`` scans one
-    partition first and widens the search only while rows are missing, so on a large table
-    an unordered sample of a few rows costs a handful of tasks. Only the ``n`` rows pass
-    through the Spark driver, and ``n`` is capped by ``FIRST_ROWS_LIMIT``.
-    """
-    if n > FIRST_ROWS_LIMIT:
-        raise ValueError(f"first_rows takes at most {FIRST_ROWS_LIMIT} rows; use limit_rows")
-    return df.sparkSession.createDataFrame(df.take(n), df.schema)
-
-
 def sort_descending(df: DataFrame, col: ColumnLike, ties: Sequence[ColumnLike] = ()) -> DataFrame:
     """Global sort, largest first; ``ties`` break equal values."""
     return df.orderBy(_col(col).desc(), *ties)

@@ -1,8 +1,8 @@
 """The books job: read the catalogue CSV, profile it, repair shifted rows, clean titles,
 cast the year and write CSV.
 
-The job makes two passes over its input: one aggregation for the profile and one
-row-by-row pass that repairs, cleans and writes. Cleaning is a single projection with no
+The job parses its input once, into Parquet in the shared work folder, and profiles, cleans and
+writes from there. Cleaning is a single projection with no
 shuffle, so it scales with the number of input files and executors.
 
 Usage::
@@ -17,7 +17,7 @@ import argparse
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.casts import cast_string_int
@@ -26,7 +26,8 @@ from scrubjay.operators.profile import profile_table
 from scrubjay.operators.relational import ranked_counts, rename_columns
 from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
-from scrubjay.sources.parquet import sink_parquet
+from scrubjay.session import run_dir
+from scrubjay.sources.parquet import scan_parquet, sink_parquet
 from scrubjay.sources.sinks import sink_named_outputs, write_counted
 
 log = logging.getLogger(__name__)
@@ -117,18 +118,14 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
               dialect: str = "quoted") -> BooksRun:
     """Profile renamed books, optionally refuse unconvertible rows, clean and write.
 
-    Two passes over the input: the profile, then the write. In strict mode the rows to
-    refuse are counted while the profile scans, and nothing is written if there are any.
+    In strict mode the rows to refuse are counted first, and nothing is written if there
+    are any.
     """
-    checked, observation = books, None
-    if strict:
-        observation = Observation()
-        checked = books.observe(observation, strict_reject_count().alias("refused"))
-    profile = profile_table(checked, key="isbn").collect()
+    if strict and books.agg(strict_reject_count()).first()[0]:
+        raise StrictRunError("strict books run refused rows; nothing was written")
+    profile = profile_table(books, key="isbn").collect()
     for row in profile:
         log.info("books profile: %s", row.asDict())
-    if observation is not None and observation.get["refused"]:
-        raise StrictRunError("strict books run refused rows; nothing was written")
     cleaned = clean_books(books, corrected=corrected)
     writers = {"quoted": sink_csv_quoted, "plain": sink_csv, "parquet": sink_parquet}
     if dialect not in writers:
@@ -142,7 +139,9 @@ def books_job(spark: SparkSession, source: str, target: str, corrected: bool = F
     """Read the catalogue CSV at ``source`` (all columns as text) and write the cleaned rows
     to ``target``, replacing earlier output there. ``dialect`` is ``quoted`` (all-quoted
     CSV), ``plain`` (minimal quoting, backslash escapes) or ``parquet``."""
-    books = rename_books(scan_csv(spark, source))
+    parsed = run_dir(spark, "books-parsed")  # a multi-line CSV file is one task; Parquet isn't
+    sink_parquet(rename_books(scan_csv(spark, source)), parsed)
+    books = scan_parquet(spark, parsed)
     return run_books(books, target, corrected=corrected, strict=strict, dialect=dialect)
 
 

@@ -8,7 +8,7 @@ single writer task of a one-file export.
 Usage::
 
     spark-submit --py-files scrubjay.zip scrubjay/plans/trips.py SOURCE TARGET \
-        [--all] [--format csv|parquet] [--rows N] [--min-fare X] [--key-file KEY [--grpc]]
+        [--all | --ordered] [--format csv|parquet] [--rows N] [--min-fare X] [--key-file KEY [--grpc]]
 """
 
 from __future__ import annotations
@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 
 from scrubjay.functions.dates import extract_month, extract_year
 from scrubjay.operators.relational import (
-    FIRST_ROWS_LIMIT,
     filter_above,
-    first_rows,
     group_count,
     limit_rows,
     ranked_counts,
     top_rows,
 )
-from scrubjay.sources.csv import scan_csv
+from scrubjay.sources.csv import csv_quoted_writer, scan_csv
 from scrubjay.sources.object_store import is_object_store, object_store_settings
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
 from scrubjay.sources.sinks import sink_single_file
@@ -74,17 +72,13 @@ def trips_export(spark: SparkSession, source: str, target: str, min_fare: float
                  key_file: str | None = None) -> DataFrame:
     """Write ``n`` enriched fare trips as one file in ``target``; return what was written.
 
-    Which ``n`` rows is open unless ``order_by`` is given. An unordered export of a few
-    rows scans only as many partitions as it needs; an ordered one keeps a top-``n`` per
-    task. The returned rows are read back from the written file, so they are exactly the
+    Which ``n`` rows is open unless ``order_by`` is given. Each task passes on ``n`` rows at
+    most; an ordered export keeps the first ``n`` of each task. The returned rows are read back from the written file, so they are exactly the
     exported ones.
     """
     candidates = fare_trips(scan_parquet(spark, source, _options(source, key_file)), min_fare)
-    if order_by is None and n <= FIRST_ROWS_LIMIT:
-        rows = first_rows(candidates, n)
-    else:
-        rows = limit_rows(candidates, n, order_by)
-    sink_single_file(rows, target, fmt)
+    rows = limit_rows(candidates, n, order_by)
+    sink_single_file(rows, target, fmt, options=_options(target, key_file))
     if fmt == "csv":
         return scan_csv(spark, target, schema=rows.schema, options=_options(target, key_file))
     return scan_parquet(spark, target, _options(target, key_file))
@@ -98,6 +92,18 @@ def trips_enrich_job(spark: SparkSession, source: str, target: str, min_fare: fl
     return scan_parquet(spark, target, _options(target, key_file))
 
 
+def trips_ordered_job(spark: SparkSession, source: str, target: str, min_fare: float = MIN_FARE,
+                      key_file: str | None = None) -> DataFrame:
+    """Write every enriched fare trip as CSV with a header, in order of pickup time and fare.
+
+    The order holds over the files by name; NULLs come last. Returns the rows in this order.
+    """
+    enriched = fare_trips(scan_parquet(spark, source, _options(source, key_file)), min_fare)
+    ordered = enriched.orderBy(F.col(PICKUP).asc_nulls_last(), F.col(FARE).asc_nulls_last())
+    csv_quoted_writer(ordered, trim=False).options(**_options(target, key_file)).csv(target)
+    return ordered
+
+
 def main(argv: list[str] | None = None) -> None:
     from scrubjay.session import add_storage_arguments, job_session
 
@@ -105,6 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source")
     parser.add_argument("target")
     parser.add_argument("--all", action="store_true", help="write every matching trip as Parquet")
+    parser.add_argument("--ordered", action="store_true", help="write every matching trip as CSV, by pickup time and fare")
     parser.add_argument("--format", default="csv", choices=("csv", "parquet"))
     parser.add_argument("--rows", type=int, default=EXPORT_ROWS)
     parser.add_argument("--min-fare", type=float, default=MIN_FARE)
@@ -113,6 +120,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = job_session("trips", args)
     if args.all:
         trips_enrich_job(spark, args.source, args.target, args.min_fare, args.key_file)
+    elif args.ordered:
+        trips_ordered_job(spark, args.source, args.target, args.min_fare, args.key_file)
     else:
         trips_export(spark, args.source, args.target, args.min_fare, args.rows, fmt=args.format,
                      key_file=args.key_file).show()

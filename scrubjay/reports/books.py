@@ -43,7 +43,7 @@ from scrubjay.plans.books import (
 )
 from scrubjay.reports import sql
 from scrubjay.session import run_dir
-from scrubjay.sources.csv import sink_csv_quoted
+from scrubjay.sources.csv import scan_csv_exact, sink_csv_exact
 from scrubjay.sources.parquet import scan_parquet, scan_table, sink_parquet
 
 BOOKS = "books_raw"
@@ -302,15 +302,17 @@ def books_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, author and year of cleaned books published after 2000; also written as CSV
     to ``recent_books`` under a fresh report root."""
     recent = recent_books(cleaned_books(spark, tables_dir))
-    sink_csv_quoted(recent, f"{run_dir(spark, 'books-report')}/{RECENT_BOOKS}")
-    return recent
+    folder = f"{run_dir(spark, 'books-report')}/{RECENT_BOOKS}"
+    sink_csv_exact(recent, folder)
+    return scan_csv_exact(spark, folder, recent.schema)
 
 
 def author_book_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned books per author, largest first; also written as CSV to ``author_counts``."""
     counts = author_counts(cleaned_books(spark, tables_dir))
-    sink_csv_quoted(counts, f"{run_dir(spark, 'books-report')}/{AUTHOR_COUNTS}")
-    return counts
+    folder = f"{run_dir(spark, 'books-report')}/{AUTHOR_COUNTS}"
+    sink_csv_exact(counts, folder)
+    return scan_csv_exact(spark, folder, counts.schema).orderBy(F.desc("count"), F.asc_nulls_first("author"))
 
 
 def books_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Run a scrubjay report.")
     parser.add_argument("tables_dir")
@@ -43,8 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--rows", type=int, default=20)
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session(f"report-{args.report}")
+    spark = job_session(f"report-{args.report}", args)
     result = find_report(args.report)(spark, args.tables_dir)
     if args.output:
         (sink_parquet if args.format == "parquet" else sink_csv_quoted)(result, args.output)

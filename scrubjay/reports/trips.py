@@ -4,6 +4,7 @@ counts by month and pickup zone, the top fares and a profile."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scrubjay.operators.profile import profile_table
 from scrubjay.plans.trips import (
@@ -13,6 +14,7 @@ from scrubjay.plans.trips import (
     top_fares,
     trips_enrich_job,
     trips_export,
+    trips_ordered_job,
     zone_counts,
 )
 from scrubjay.reports import sql
@@ -74,6 +76,12 @@ TRIPS_FARE_ENRICH_SQL = f"SELECT * FROM ({TRIPS_PICKUP_YEAR_MONTH_SQL}) WHERE fa
 TRIPS_PER_MONTH_SQL = (f"SELECT pickup_year, pickup_month, count(*) AS trips FROM ({TRIPS_FARE_ENRICH_SQL}) "
                        "GROUP BY pickup_year, pickup_month")
 TRIPS_PER_PICKUP_ZONE_SQL = "SELECT PULocationID, count(*) AS trips FROM yellow_trips GROUP BY PULocationID ORDER BY trips DESC, PULocationID NULLS FIRST"
+TRIPS_EXPORT_ORDERED_SQL = f"SELECT * FROM ({TRIPS_FARE_ENRICH_SQL}) ORDER BY tpep_pickup_datetime NULLS LAST, fare_amount NULLS LAST"
+TRIPS_ZONE_DAY_TAKINGS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, PULocationID, count(*) AS trips,
+       round(sum(fare_amount), 2) AS fares, round(sum(tip_amount), 2) AS tips, round(sum(total_amount), 2) AS charged
+FROM yellow_trips GROUP BY ALL
+"""
 TRIPS_PROFILE_SQL = sql.profile_sql("SELECT * FROM yellow_trips", list(TRIP_COLUMNS))
 
 
@@ -87,6 +95,25 @@ def trips_fare_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips_enrich_job(spark, table_path(tables_dir, TRIPS), run_dir(spark, "trips-enriched"))
 
 
+def trips_export_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enriched fare trip exported as CSV in order of pickup time and fare."""
+    return trips_ordered_job(spark, table_path(tables_dir, TRIPS), run_dir(spark, "trips-ordered"))
+
+
+def trips_zone_day_takings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, fares, tips and charges per pickup day and zone. Refunds are negative and reduce them."""
+
+    def cents(column: str):
+        return F.round(F.sum(column), 2)
+
+    return raw_trips(spark, tables_dir).groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        cents("fare_amount").alias("fares"),
+        cents("tip_amount").alias("tips"),
+        cents("total_amount").alias("charged"),
+    )
+
+
 def trips_fare_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten enriched fare trips exported as one CSV file, read back."""
     return trips_export(spark, table_path(tables_dir, TRIPS), run_dir(spark, "trips-export-csv"), fmt="csv")

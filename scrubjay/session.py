@@ -59,6 +59,24 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+#: Work folders that this process made.
+_RUN_DIRS: list[str] = []
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job called ``name``."""
-    return f"{shared_dir(spark)}/scrubjay-runs/{name}-{uuid.uuid4().hex[:12]}"
+    _RUN_DIRS.append(f"{shared_dir(spark)}/scrubjay-runs/{name}-{uuid.uuid4().hex[:12]}")
+    return _RUN_DIRS[-1]
+
+
+def remove_run_dirs(spark: SparkSession) -> int:
+    """Remove the work folders that this process made, on whatever store; returns how many.
+
+    Call it when no result that reads from them is needed any more.
+    """
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _RUN_DIRS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_RUN_DIRS.pop())
+        removed += path.getFileSystem(settings).delete(path, True)
+    return removed

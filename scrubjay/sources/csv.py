@@ -28,6 +28,7 @@ def _reader(spark: SparkSession, escape: str, multiline: bool, options: dict[str
         .option("multiLine", multiline)
         .option("quote", QUOTE)
         .option("escape", escape)
+        .option("enforceSchema", False)  # a file whose header differs is an error, not matched by position
         .options(**(options or {}))
     )
 
@@ -111,6 +112,20 @@ def sink_csv_quoted(df: DataFrame, path: str, trim: bool = True) -> None:
     csv_quoted_writer(df, trim).csv(path)
 
 
+#: Stands for NULL in exact CSV.
+NULL_MARK = "\\N"
+
+
+def sink_csv_exact(df: DataFrame, path: str) -> None:
+    """Write the quoted dialect so that outer blanks, empty strings and NULLs can be told apart."""
+    csv_quoted_writer(df, trim=False).option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
+
+
+def scan_csv_exact(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read what ``sink_csv_exact`` wrote, value for value."""
+    return scan_csv(spark, path, schema, options={"nullValue": NULL_MARK, "emptyValue": ""})
+
+
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write plain CSV: header, minimal quoting, backslash before inner quotes."""
     df.write.mode("overwrite").option("header", True).csv(path)

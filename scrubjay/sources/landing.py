@@ -52,14 +52,15 @@ def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], raw_root: s
 
 def main(argv: list[str] | None = None) -> None:
     """``RAW_ROOT NAME=CSV [NAME=CSV ...]``: land CSV files as raw-zone tables."""
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Land raw CSV files as Parquet tables of text.")
     parser.add_argument("raw_root")
     parser.add_argument("sources", nargs="+", help="NAME=PATH, for example books=landing/Books.csv")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
     sources = dict(item.split("=", 1) for item in args.sources)
-    land_raw_tables(build_session("landing"), sources, args.raw_root).show()
+    land_raw_tables(job_session("landing", args), sources, args.raw_root).show()
 
 
 if __name__ == "__main__":

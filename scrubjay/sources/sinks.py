@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from scrubjay.sources.csv import csv_quoted_writer, sink_csv_quoted
+from scrubjay.sources.csv import csv_quoted_writer, sink_csv_exact
 
 
 def write_counted(df: DataFrame, writer: Callable[[DataFrame], None]) -> int:
@@ -27,12 +27,8 @@ def write_counted(df: DataFrame, writer: Callable[[DataFrame], None]) -> int:
     return observation.get["rows"]
 
 
-def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
-    """Write ``df`` in ``fmt`` to ``path``, replacing whatever an earlier run left there."""
-    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
-
-
-def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", trim: bool = False) -> None:
+def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", trim: bool = False,
+                     options: dict[str, str] | None = None) -> None:
     """Write a folder that holds exactly one data file, for tools that expect one file.
 
     ``repartition(1)`` (not ``coalesce(1)``) keeps everything upstream parallel and funnels
@@ -42,15 +38,15 @@ def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", trim: bool = Fa
     """
     single = df.repartition(1)
     if fmt == "csv":
-        csv_quoted_writer(single, trim=trim).csv(path)
+        csv_quoted_writer(single, trim=trim).options(**(options or {})).csv(path)
     else:
-        single.write.mode("overwrite").format(fmt).save(path)
+        single.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
 
 
 def sink_named_outputs(
     frames: Mapping[str, DataFrame],
     root: str,
-    writer: Callable[[DataFrame, str], None] = sink_csv_quoted,
+    writer: Callable[[DataFrame, str], None] = sink_csv_exact,
 ) -> dict[str, int]:
     """Write each result to its own named folder under ``root``; return name -> rows written."""
     written = {}

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# New files taken into one micro-batch: enough to keep batches large on a busy landing
-# folder, few enough that a restart after a failure repeats little work.
-MAX_FILES_PER_BATCH = 100
+
+def batch_options(max_files: int | None) -> dict[str, int]:
+    """Source options for ``max_files`` new files per micro-batch; all new files without it."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
 
 
 def with_trigger(writer: DataStreamWriter, processing_time: str | None) -> DataStreamWriter:

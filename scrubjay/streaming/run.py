@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import argparse
 
-from scrubjay.streaming.common import MAX_FILES_PER_BATCH
 from scrubjay.streaming.files import (
     books_stream_clean,
     raw_stream_landing,
@@ -28,7 +27,7 @@ from scrubjay.streaming.trips import stream_fare_enrich, stream_month_counts
 
 
 def main(argv: list[str] | None = None) -> None:
-    from scrubjay.session import build_session
+    from scrubjay.session import add_storage_arguments, job_session
 
     parser = argparse.ArgumentParser(description="Run a scrubjay stream.")
     parser.add_argument("job", choices=("books", "users", "trips", "trip-months", "landing"))
@@ -36,10 +35,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("target")
     parser.add_argument("checkpoint")
     parser.add_argument("--processing-time")
-    parser.add_argument("--max-files", type=int, default=MAX_FILES_PER_BATCH)
+    parser.add_argument("--max-files", type=int)
     parser.add_argument("--schema-from", help="Parquet table whose schema the trip files share")
+    add_storage_arguments(parser)
     args = parser.parse_args(argv)
-    spark = build_session(f"stream-{args.job}")
+    spark = job_session(f"stream-{args.job}", args)
     common = {"max_files": args.max_files, "processing_time": args.processing_time}
     if args.job == "landing":
         sources = dict(item.split("=", 1) for item in args.source.split(","))

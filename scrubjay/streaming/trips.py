@@ -8,18 +8,18 @@ from pyspark.sql import types as T
 
 from scrubjay.plans.trips import MIN_FARE, fare_trips, month_counts
 from scrubjay.sources.parquet import sink_parquet
-from scrubjay.streaming.common import MAX_FILES_PER_BATCH, append_files, finish, with_trigger
+from scrubjay.streaming.common import append_files, batch_options, finish, with_trigger
 
 
 def parquet_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
-                   max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """New Parquet files in ``source_dir``, ``max_files`` per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    return spark.readStream.schema(schema).options(**batch_options(max_files)).parquet(source_dir)
 
 
 def stream_fare_enrich(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                        schema: T.StructType, min_fare: float = MIN_FARE,
-                       max_files: int = MAX_FILES_PER_BATCH,
+                       max_files: int | None = None,
                        processing_time: str | None = None):
     """Append fare trips with pickup year and month to ``target`` as trips arrive.
 
@@ -53,7 +53,7 @@ def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
 
 def stream_month_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                         schema: T.StructType, min_fare: float = MIN_FARE,
-                        max_files: int = MAX_FILES_PER_BATCH,
+                        max_files: int | None = None,
                         processing_time: str | None = None,
                         state_partitions: int = MONTH_STATE_PARTITIONS):
     """Keep ``target`` holding the current count of fare trips per pickup (year, month).

@@ -59,8 +59,11 @@ def test_cleaning_does_not_shuffle(spark, sf001):
         assert "*(1)" in text
 
 
-def test_profile_scans_once(spark, sf001):
-    assert plan(books.books_profile(spark, sf001)).count("FileScan") == 1
+def test_profile_shuffles_only_the_key(spark, sf001):
+    text = plan(books.books_profile(spark, sf001))
+    scans = [line for line in text.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and sum("ReadSchema: struct<isbn:string>" in line for line in scans) == 1
+    assert text.count("hashpartitioning(") == 1 and "hashpartitioning(key" in text
     assert plan(trips.trips_profile(spark, sf001)).count("FileScan") == 1
 
 

@@ -47,17 +47,13 @@ def test_group_counts_keep_null_and_sort(spark):
     assert counts == [3, 2, 1]
 
 
-def test_first_rows_is_bounded_and_exact(spark):
-    import pytest
+def test_key_names_with_dots_and_empty_strings_in_estimates(spark):
+    from scrubjay.operators.profile import profile_approx
 
-    from scrubjay.operators.relational import FIRST_ROWS_LIMIT, first_rows
-
-    df = spark.range(0, 5000, numPartitions=16).selectExpr("id", "id * 2 AS twice")
-    few = first_rows(df.filter("id % 7 = 3"), 10).collect()
-    assert len(few) == 10 and all(r.id % 7 == 3 and r.twice == 2 * r.id for r in few)
-    assert first_rows(df.filter("id < 4"), 10).count() == 4
-    with pytest.raises(ValueError):
-        first_rows(df, FIRST_ROWS_LIMIT + 1)
+    df = spark.createDataFrame([("", 1), ("a", 2), ("", None)], "`a.b` string, n int")
+    profile = {r["column"]: r for r in profile_table(df, key="a.b").collect()}
+    assert profile["a.b"].distinct_count == 2 and profile["n"].null_count == 1
+    assert {r["column"]: r.distinct_estimate for r in profile_approx(df).collect()} == {"a.b": 2.0, "n": 2.0}
 
 
 def test_write_counted_counts_what_was_written(spark, tmp_path):
