@@ -33,18 +33,28 @@ from scrubjay.sources.parquet import scan_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a memo may hold before it starts afresh.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 150_000
 #: Longer pieces are encoded each time, so that the memo stays small.
 MEMO_PIECE_CHARS = 64
 
 
+@lru_cache(maxsize=2)
+def token_table(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id. Decoding needs no more than this."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
+def decode_ids(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 class BytePairCodec:
     """Encodes texts to token ids and back, for one vocabulary in the ``.tiktoken`` format."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = token_table(rank_file)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.sizes = {rank: len(token) for rank, token in self.tokens.items()}
         self.split = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
@@ -125,7 +135,7 @@ class BytePairCodec:
         return np.array(ids, dtype="<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return decode_ids(self.tokens, ids)
 
 
 @lru_cache(maxsize=2)
@@ -151,15 +161,15 @@ def token_ids(text: Column | str, rank_path: str, pattern: str = SPLIT_PATTERN)
     return encode(text)
 
 
-def decoded_bytes(ids: Column | str, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+def decoded_bytes(ids: Column | str, rank_path: str) -> Column:
     """The bytes that packed token ids stand for. Null gives an empty value."""
     rank_file = Path(rank_path).read_bytes()
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = codec(rank_file, pattern)
+        tokens = token_table(rank_file)
         for packed in batches:
-            yield pa.array((decoder.decode(np.frombuffer(ids.as_py() or b"", "<u4")) for ids in packed), pa.binary())
+            yield pa.array((decode_ids(tokens, np.frombuffer(ids.as_py() or b"", "<u4")) for ids in packed), pa.binary())
 
     return decode(ids)
 
