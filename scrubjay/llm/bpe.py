@@ -36,6 +36,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_SIZE = 150_000
 #: Longer pieces are encoded each time, so that the memo stays small.
 MEMO_PIECE_CHARS = 64
+#: Rows whose results a worker holds before it hands them on.
+SLICE_ROWS = 256
 
 
 @lru_cache(maxsize=2)
@@ -144,6 +146,13 @@ def codec(rank_file: bytes, pattern: str) -> BytePairCodec:
     return BytePairCodec(rank_file, pattern)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in smaller portions, so that results of a large batch are never held whole."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def token_ids(text: Column | str, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each text, packed as little-endian unsigned 32-bit integers.
 
@@ -155,7 +164,7 @@ def token_ids(text: Column | str, rank_path: str, pattern: str = SPLIT_PATTERN)
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = codec(rank_file, pattern)
-        for texts in batches:
+        for texts in _slices(batches):
             yield pa.array((encoder.encode(text.as_py() or "").tobytes() for text in texts), pa.binary())
 
     return encode(text)
@@ -168,12 +177,31 @@ def decoded_bytes(ids: Column | str, rank_path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_table(rank_file)
-        for packed in batches:
+        for packed in _slices(batches):
             yield pa.array((decode_ids(tokens, np.frombuffer(ids.as_py() or b"", "<u4")) for ids in packed), pa.binary())
 
     return decode(ids)
 
 
+def token_round_trip(text: Column | str, rank_path: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of each text's packed ``token_ids`` and the bytes ``decoded`` from them.
+
+    One Python worker per task does both; :func:`token_ids` and :func:`decoded_bytes` in one
+    query need two. A null or empty text gives two empty values.
+    """
+    rank_file = Path(rank_path).read_bytes()
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = codec(rank_file, pattern)
+        for texts in _slices(batches):
+            ids = [encoder.encode(text.as_py() or "") for text in texts]
+            arrays = [pa.array((x.tobytes() for x in ids), pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())]
+            yield pa.StructArray.from_arrays(arrays, names=["token_ids", "decoded"])
+
+    return convert(text)
+
+
 def encode_documents(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed, see :func:`token_ids`) and ``n_tokens``.
 
@@ -191,12 +219,12 @@ def document_tokens(spark: SparkSession, tables_dir: str, rank_path: str | None
     ``rank_path`` defaults to the multilingual vocabulary in the folder ``TOKENIZER_DIR`` names.
     """
     path = rank_path or default_rank_path()
-    docs = encode_documents(scan_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    return docs.select(
+    docs = scan_table(spark, tables_dir, "documents").select("doc_id", token_round_trip("text", path).alias("t"))
+    return docs.select("doc_id", "t.*").select(
         "doc_id",
-        "n_tokens",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_bytes("token_ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
