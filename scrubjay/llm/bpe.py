@@ -10,14 +10,18 @@ own. The ids are those that repeated merging by rank gives, found in time linear
 * The encoder takes the longest token that fits its left neighbour. Where none fits it steps
   back, marks the position as a dead end and tries the next shorter token.
 
-Whether a pair fits is remembered, and so are the ids of recent pieces.
+A pair is judged by going back through the merges that made the two tokens: it fits unless parts
+that lay side by side at some moment would have merged across the border. The answer is
+remembered, and so are the ids of recent pieces.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -33,7 +37,7 @@ from scrubjay.sources.parquet import scan_table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a memo may hold before it starts afresh.
-MEMO_SIZE = 150_000
+MEMO_SIZE = 400_000
 #: Longer pieces are encoded each time, so that the memo stays small.
 MEMO_PIECE_CHARS = 64
 #: Rows whose results a worker holds before it hands them on.
@@ -51,8 +55,26 @@ def decode_ids(tokens: dict[int, bytes], ids: np.ndarray) -> bytes:
     return b"".join(map(tokens.__getitem__, ids.tolist()))
 
 
+class PieceMemo(dict):
+    """Packed token ids of pieces, found by ``encode_piece`` when they are first asked for."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]]):
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("I", self.encode_piece(piece)).tobytes()
+        if len(piece) <= MEMO_PIECE_CHARS:
+            if len(self) >= MEMO_SIZE:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class BytePairCodec:
-    """Encodes texts to token ids and back, for one vocabulary in the ``.tiktoken`` format."""
+    """Encodes texts to token ids and back, for one vocabulary in the ``.tiktoken`` format.
+
+    Every token must rank after the tokens it is merged from, as training gives them.
+    """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.tokens = token_table(rank_file)
@@ -61,7 +83,14 @@ class BytePairCodec:
         self.split = regex.compile(pattern).findall
         self.automaton = ahocorasick.Automaton()
         self.shorter: dict[int, int] = {}
-        usable = {token for token in self.ranks if len(token) == 1 or self.merge(token) == [self.ranks[token]]}
+        #: The two tokens that each token is merged from. Single bytes have none.
+        self.halves: dict[int, list[int]] = {}
+        for token, rank in self.ranks.items():
+            if len(token) > 1 and len(halves := self.merge(token, rank)) == 2:
+                self.halves[rank] = halves
+            elif len(token) > 1 and self.merge(token) == [rank]:
+                raise ValueError(f"token {rank} ranks before a token that it is merged from")
+        usable = {token for token, rank in self.ranks.items() if len(token) == 1 or rank in self.halves}
         for token in usable:
             rank = self.ranks[token]
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
@@ -69,16 +98,19 @@ class BytePairCodec:
             if prefix is not None:
                 self.shorter[rank] = self.ranks[prefix]
         self.automaton.make_automaton()
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces = PieceMemo(self.encode_piece)
         self.pairs: dict[tuple[int, int], bool] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Ids of a short byte string by the definition: join the lowest-ranked pair, repeat."""
+    def merge(self, data: bytes, below: float = math.inf) -> list[int]:
+        """Ids of a short byte string by the definition: join the lowest-ranked pair, repeat.
+
+        Only pairs that rank before ``below`` are joined.
+        """
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, len(self.ranks) + 1_000_000) for a, b in zip(parts, parts[1:])]
+            ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
             lowest = min(ranks)
-            if lowest > len(self.ranks) + 999_999:
+            if lowest >= below:
                 break
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
@@ -90,10 +122,23 @@ class BytePairCodec:
         if known is None:
             if len(self.pairs) >= MEMO_SIZE:
                 self.pairs.clear()
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.pairs[left, right] = known
+            known = self.pairs[left, right] = self.stay_apart(left, right)
         return known
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        tokens, halves = self.tokens, self.halves
+        left_ends = right_ends = math.inf  # the merges that take in the part at either side of the border
+        while True:
+            across = self.ranks.get(tokens[left] + tokens[right], math.inf)
+            if across < left_ends and across <= right_ends:  # of equal merges the leftmost comes first
+                return False
+            if left in halves and (right not in halves or left > right):  # undo the later merge
+                left_ends, left = left, halves[left][1]
+            elif right in halves:
+                right_ends, right = right, halves[right][0]
+            else:
+                return True
+
     def encode_piece(self, piece: str) -> list[int]:
         data = piece.encode("utf-8")
         if data in self.ranks:
@@ -123,18 +168,7 @@ class BytePairCodec:
                 at -= self.sizes[token]
 
     def encode(self, text: str) -> np.ndarray:
-        ids: list[int] = []
-        pieces = self.pieces
-        for piece in self.split(text):
-            known = pieces.get(piece)
-            if known is None:
-                known = self.encode_piece(piece)
-                if len(piece) <= MEMO_PIECE_CHARS:
-                    if len(pieces) >= MEMO_SIZE:
-                        pieces.clear()
-                    pieces[piece] = known
-            ids += known
-        return np.array(ids, dtype="<u4")
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split(text))), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         return decode_ids(self.tokens, ids)
