@@ -3,11 +3,13 @@ of fare trips per pickup month."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from scrubjay.plans.trips import MIN_FARE, fare_trips, month_counts
-from scrubjay.sources.parquet import sink_parquet
+from scrubjay.sources.parquet import scan_parquet, sink_parquet
 from scrubjay.streaming.common import append_files, batch_options, finish, with_trigger
 
 
@@ -51,6 +53,21 @@ def _stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     return session
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, on whatever store."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def current_month_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete table that :func:`stream_month_counts` wrote under ``target``."""
+    pattern, files = _located(spark, f"{target.rstrip('/')}/*/_SUCCESS")
+    finished = sorted(marker.getPath().getParent().toString() for marker in files.globStatus(pattern) or [])
+    if not finished:
+        raise FileNotFoundError(f"no finished month counts under {target}")
+    return scan_parquet(spark, finished[-1])
+
+
 def stream_month_counts(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                         schema: T.StructType, min_fare: float = MIN_FARE,
                         max_files: int | None = None,
@@ -60,14 +77,22 @@ def stream_month_counts(spark: SparkSession, source_dir: str, target: str, check
 
     The counts live in the stream's state store, one row per (year, month) seen, so state
     stays tiny however many trips arrive. There is no watermark: a trip dated in an old
-    month is added to that month whenever it arrives. Each batch overwrites ``target`` with
-    the complete counts, so replaying a batch after a restart writes the same table again.
+    month is added to that month whenever it arrives. Each batch writes the complete counts to
+    a folder of its own under ``target``, and :func:`current_month_counts` reads the newest
+    finished one, so readers never see a table that is being written. Of the folders that this
+    run wrote, the last two stay.
     """
     session = _stream_session(spark, state_partitions)
     counts = month_counts(fare_trips(parquet_stream(session, source_dir, schema, max_files), min_fare))
 
+    written: list[str] = []
+
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        sink_parquet(batch, target)
+        written.append(f"{target.rstrip('/')}/{time.time_ns():020d}")
+        sink_parquet(batch, written[-1])
+        if len(written) > 2:
+            old, files = _located(spark, written.pop(0))
+            files.delete(old, True)
 
     writer = (
         counts.writeStream.outputMode("complete")

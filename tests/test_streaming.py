@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.plans.books import clean_books, rename_books
 from scrubjay.sources.csv import csv_quoted_writer, scan_csv
 from scrubjay.sources.parquet import scan_parquet
 from scrubjay.streaming.files import books_stream_clean, raw_stream_landing, users_stream_locations
-from scrubjay.streaming.trips import stream_fare_enrich, stream_month_counts
+from scrubjay.streaming.trips import current_month_counts, stream_fare_enrich, stream_month_counts
 
 
 def _books(spark, start, n):
@@ -62,12 +63,22 @@ def test_trip_streams_count_late_rows(spark, tmp_path):
     stream_month_counts(spark, *args)
     stream_month_counts(spark, *args)
     stream_fare_enrich(spark, landing, str(tmp_path / "enriched"), str(tmp_path / "ck2"), first.schema)
-    counts = {(r.pickup_year, r.pickup_month): r.trips for r in scan_parquet(spark, str(tmp_path / "counts")).collect()}
+    counts = {(r.pickup_year, r.pickup_month): r.trips for r in current_month_counts(spark, args[1]).collect()}
     assert counts == {(2024, 1): 3, (2023, 12): 1, (None, None): 1, (2002, 3): 1}
     enriched = scan_parquet(spark, str(tmp_path / "enriched"))
     assert enriched.count() == 6 and enriched.filter(F.col("pickup_year").isNull()).count() == 1
 
 
+def test_month_counts_stay_readable_while_a_batch_is_written(spark, tmp_path):
+    counts = str(tmp_path / "counts")
+    with pytest.raises(FileNotFoundError):
+        current_month_counts(spark, counts)
+    spark.range(3).write.parquet(f"{counts}/1")
+    spark.range(9).write.parquet(f"{counts}/2")
+    (tmp_path / "counts" / "2" / "_SUCCESS").unlink()  # as while the second table is being written
+    assert current_month_counts(spark, counts).count() == 3
+
+
 def test_stream_command_line(spark, tmp_path):
     from scrubjay.streaming.run import main
 
