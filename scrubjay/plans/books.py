@@ -107,6 +107,19 @@ def clean_books(books: DataFrame, corrected: bool = False) -> DataFrame:
     )
 
 
+def cleaned_catalogue(table: DataFrame) -> DataFrame:
+    """The cleaned rows of a landed catalogue table; an already cleaned one stays as it is."""
+    if set(CLEAN_BOOK_COLUMNS) <= set(table.columns):
+        return table.select(*CLEAN_BOOK_COLUMNS)
+    return clean_books(empty_to_null(rename_books(table)))
+
+
+def one_per_isbn(books: DataFrame) -> DataFrame:
+    """One row per ISBN; of unequal rows the smallest, so that every run keeps the same one."""
+    rest = F.struct(*(name for name in books.columns if name != "isbn"))
+    return books.groupBy("isbn").agg(F.min(rest).alias("book")).select("isbn", "book.*")
+
+
 def clean_books_schema() -> str:
     return (
         "isbn string, title string, author string, year int, publisher string, "

@@ -41,12 +41,15 @@ from scrubjay.plans.books import (
     recent_books,
     rename_books,
 )
+from scrubjay.plans.delivery import delivery_job
+from scrubjay.plans.works import works_job
 from scrubjay.reports import sql
 from scrubjay.session import run_dir
 from scrubjay.sources.csv import scan_csv_exact, sink_csv_exact
-from scrubjay.sources.parquet import scan_parquet, scan_table, sink_parquet
+from scrubjay.sources.parquet import scan_parquet, scan_table, sink_parquet, table_path
 
 BOOKS = "books_raw"
+DELIVERY = "books_delivery"
 
 
 def raw_books(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,3 +344,45 @@ def books_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned books per publication year, NULL and implausible years included."""
     counts = group_count(cleaned_books(spark, tables_dir), "year", name="count")
     return counts.orderBy(F.col("year").asc_nulls_first())
+
+
+# --- works and deliveries ---------------------------------------------------------------
+
+CATALOG_WORKS_SQL = rf"""
+WITH editions AS (
+  SELECT isbn, title, author,
+         regexp_replace(lower(title), '[^\p{{L}}\p{{Nd}}]', '', 'g') AS title_key,
+         regexp_replace(lower(CASE WHEN length(author) - length(replace(author, ',', '')) = 1
+                                   THEN split_part(author, ',', 2) || split_part(author, ',', 1)
+                                   ELSE author END), '[^\p{{L}}\p{{Nd}}]', '', 'g') AS author_key
+  FROM (SELECT DISTINCT isbn, title, author FROM ({CLEAN_BOOKS_SQL}))
+), keyed AS (
+  SELECT *, CASE WHEN title_key != '' AND author_key != '' THEN '' ELSE isbn END AS own FROM editions
+)
+SELECT isbn, title, author,
+       min(isbn) OVER same_work AS work, count(*) OVER same_work AS editions
+FROM keyed
+WINDOW same_work AS (PARTITION BY own, CASE WHEN own = '' THEN title_key END, CASE WHEN own = '' THEN author_key END)
+"""
+
+
+def catalog_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The works job end to end: each edition with its work, read from the job's output."""
+    return works_job(spark, table_path(tables_dir, BOOKS), run_dir(spark, "works"))
+
+
+_DELIVERED_SQL = CLEAN_BOOKS_SQL.replace(BOOKS, DELIVERY)
+_REVISED_SQL = " OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in CLEAN_BOOK_COLUMNS)
+CATALOG_APPLY_DELIVERY_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM ({CLEAN_BOOKS_SQL})), n AS (SELECT DISTINCT * FROM ({_DELIVERED_SQL}))
+SELECT n.*, CASE WHEN o.isbn IS NULL THEN 'new' WHEN {_REVISED_SQL} THEN 'revised' ELSE 'unchanged' END AS change
+FROM n LEFT JOIN o ON n.isbn = o.isbn
+UNION ALL
+SELECT o.*, 'kept' FROM o WHERE isbn NOT IN (SELECT isbn FROM n)
+"""
+
+
+def catalog_apply_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery job end to end: the catalogue after the later delivery, read from its output."""
+    sources = (table_path(tables_dir, name) for name in (BOOKS, DELIVERY))
+    return delivery_job(spark, *sources, run_dir(spark, "delivery"))

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("books_raw", "users_raw", "ratings_raw", "yellow_trips")
+TABLES = ("books_raw", "books_delivery", "users_raw", "ratings_raw", "yellow_trips")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
