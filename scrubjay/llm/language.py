@@ -25,6 +25,9 @@ SAMPLE_DOCUMENTS = 400
 EXCERPT_BYTES = 400
 #: Bytes of text that are compressed at a time.
 BLOCK_BYTES = 1024
+#: Follows each block. Without something to save, zstandard stores a short text as it is, and all
+#: dictionaries give the same size.
+PADDING = b" " * 64
 #: A lead over the second language below this share of the smallest size is a rejection.
 MIN_MARGIN = 0.005
 #: Predicted where a text has no letters.
@@ -80,7 +83,7 @@ class CompressionClassifier:
             return UNDETERMINED, 0.0
         data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
-        sizes = sorted((sum(len(c.compress(block)) for block in blocks), name) for name, c in self.compressors.items())
+        sizes = sorted((sum(len(c.compress(block + PADDING)) for block in blocks), name) for name, c in self.compressors.items())
         if len(sizes) == 1:
             return sizes[0][1], 1.0
         return sizes[0][1], (sizes[1][0] - sizes[0][0]) / sizes[0][0]
