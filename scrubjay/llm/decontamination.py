@@ -1,8 +1,10 @@
 """Benchmark decontamination: find passages of test items in training texts, edited ones too.
 
-1. Runs of ``SEED_WORDS`` words of each test item are counted over all training texts.
-2. In every stretch of an item the rarest run is kept as a seed, so that each copied stretch
-   holds a seed however common the item's words are.
+1. Seeds are pairs of words that follow each other in an item, or with one word between them.
+   They are counted over all training texts.
+2. A copy that scores ``MIN_SCORE`` holds a seed from nearly half of the item's places at least,
+   whichever words were changed. So the most common places are left out, just so many that every
+   copy still holds one of the others. The counts only save time; they lose no copy.
 3. A seed found in a text says where in it the item would lie. Smith-Waterman alignment of the
    item with that window scores the copy; insertions, deletions and changed words cost a little.
 
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,12 @@ from pyspark.sql import functions as F
 
 from scrubjay.sources.parquet import scan_table
 
-#: Words in a seed. Shorter test items can't be told from chance and are never found.
-SEED_WORDS = 4
-#: Of this many seeds in a row the rarest is kept.
-SEED_STRETCH = 4
+#: Shorter test items can't be told from chance and are never found.
+MIN_WORDS = 4
 #: An alignment counts from this share of the item's words on.
 MIN_SCORE = 0.5
-#: Costs of a changed, missing or added word; an equal word gives 1.
+#: Costs of a changed, missing or added word; an equal word gives 1. ``places_to_search`` relies on
+#: costs of 0.5 at least.
 MISMATCH, GAP = 0.5, 0.5
 #: Test items that are held against the texts at a time.
 BLOCK_ITEMS = 20_000
@@ -55,6 +57,16 @@ def alignment(item: np.ndarray, window: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
+def places_to_search(length: int) -> int:
+    """How many places of an item are enough to meet every copy, whichever places they are.
+
+    A copy has m equal words, and m - 1 steps from one to the next. A step over two or more other
+    words costs 1 or more, so at most m - MIN_SCORE * length steps are that long. The others, at
+    least MIN_SCORE * length - 1, are seeds that begin at different places of the item.
+    """
+    return length - max(1, ceil(MIN_SCORE * length) - 1)
+
+
 class ItemBlock:
     """A block of test items, prepared for the search in texts."""
 
@@ -62,42 +74,37 @@ class ItemBlock:
         self.vocabulary: dict[bytes, int] = {}
         number = self.vocabulary
         self.items = [(item_id, np.array([number.setdefault(w, len(number) + 1) for w in ws], "i8")) for item_id, ws in items]
-        runs = [self.runs(ws) for _, ws in self.items]
-        self.seeds = np.unique(np.concatenate([np.zeros(0, "u8"), *runs]))
+        self.seeds = np.unique(np.concatenate([np.zeros(0, "i8"), *(self.pairs(numbers)[0] for _, numbers in self.items)]))
         self.places: dict[int, list[tuple[int, int]]] = {}
 
-    @staticmethod
-    def runs(numbers: np.ndarray) -> np.ndarray:
-        """A hash of each run of SEED_WORDS word numbers."""
-        count = len(numbers) - SEED_WORDS + 1
-        total = np.zeros(max(count, 0), "u8")
-        for k in range(SEED_WORDS if count > 0 else 0):
-            total = (total ^ numbers[k : k + count].astype("u8")) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(29)
-        return total
+    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of known words with at most one word between them, and where each begins."""
+        at = np.flatnonzero(numbers)
+        near = [at[:-step][at[step:] - at[:-step] <= 2] for step in (1, 2)]
+        ends = [at[step:][at[step:] - at[:-step] <= 2] for step in (1, 2)]
+        begin = np.concatenate(near)
+        return numbers[begin] * (len(self.vocabulary) + 1) + numbers[np.concatenate(ends)], begin
 
     def keep_rarest(self, counts: np.ndarray) -> None:
-        """Choose the seeds to search for, given how often each run occurs in all texts."""
+        """Choose the seeds to search for, given how often each occurs in all texts."""
         self.places = defaultdict(list)
         for index, (_, numbers) in enumerate(self.items):
-            runs = self.runs(numbers)
-            often = counts[np.searchsorted(self.seeds, runs)]
-            chosen = {i + int(often[i : i + SEED_STRETCH].argmin()) for i in range(max(1, len(runs) - SEED_STRETCH + 1)) if len(runs)}
-            for at in chosen:
-                self.places[int(runs[at])].append((index, at))
-        self.seeds = np.array(sorted(self.places), "u8")
+            pairs, begin = self.pairs(numbers)
+            often = np.bincount(begin, counts[np.searchsorted(self.seeds, pairs)], len(numbers) - 1)
+            chosen = np.argsort(often, kind="stable")[: places_to_search(len(numbers))]
+            for which in np.flatnonzero(np.isin(begin, chosen)):
+                self.places[int(pairs[which])].append((index, int(begin[which])))
+        self.seeds = np.array(sorted(self.places), "i8")
 
     def find(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers of a text (0: in no item), where seeds begin in it, and the seeds' indices."""
         get = self.vocabulary.get
         numbers = np.array([get(word, 0) for word in words(text)], "i8")
-        known = np.convolve(numbers > 0, np.ones(SEED_WORDS, "i8"), "valid") == SEED_WORDS if len(numbers) >= SEED_WORDS else np.zeros(0, bool)
-        at = np.flatnonzero(known)
+        pairs, at = self.pairs(numbers)
         if not len(at) or not len(self.seeds):
             return numbers, at[:0], at[:0]
-        hashes = self.runs(numbers)[at]
-        index = np.searchsorted(self.seeds, hashes).clip(max=len(self.seeds) - 1)
-        hit = self.seeds[index] == hashes
+        index = np.searchsorted(self.seeds, pairs).clip(max=len(self.seeds) - 1)
+        hit = self.seeds[index] == pairs
         return numbers, at[hit], index[hit]
 
     def copies(self, text: str | None) -> Iterator[tuple[int, float, int]]:
@@ -109,14 +116,16 @@ class ItemBlock:
                 starts[item].append(place - offset)
         for item, begins in starts.items():
             item_id, item_words = self.items[item]
-            slack = len(item_words) // 2 + SEED_WORDS
-            best, until = (0.0, 0), -1
+            size = len(item_words)  # a copy has at most so many words added or missing
+            best, until = (0.0, 0), -size
             for begin in sorted(begins):
-                if begin + slack // 2 <= until:
+                if begin < until:
                     continue  # the last window holds this place too
-                low = max(0, begin - slack)
-                until = begin + slack
-                score, end = alignment(item_words, numbers[low : until + len(item_words) + slack])
+                low, until = max(0, begin - size), begin + size
+                window = numbers[low : until + 2 * size]
+                if np.isin(item_words, window).sum() < MIN_SCORE * size:
+                    continue
+                score, end = alignment(item_words, window)
                 best = max(best, (score / len(item_words), low + end))
             if best[0] >= MIN_SCORE:
                 yield item_id, best[0], best[1]
@@ -125,7 +134,7 @@ class ItemBlock:
 def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemBlock]:
     block: list[tuple[int, list[bytes]]] = []
     for row in items.select(item_id, text).filter(F.col(text).isNotNull()).toLocalIterator():
-        if len(item_words := words(row[1])) >= SEED_WORDS:
+        if len(item_words := words(row[1])) >= MIN_WORDS:
             block.append((row[0], item_words))
         if len(block) == BLOCK_ITEMS:
             yield ItemBlock(block)
@@ -134,8 +143,8 @@ def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemBloc
         yield ItemBlock(block)
 
 
-def _run_counts(docs: DataFrame, block: ItemBlock, text: str) -> np.ndarray:
-    """How often each run of the block's items occurs in all texts."""
+def _seed_counts(docs: DataFrame, block: ItemBlock, text: str) -> np.ndarray:
+    """How often each seed of the block's items occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(block.seeds), "i8")
@@ -143,11 +152,11 @@ def _run_counts(docs: DataFrame, block: ItemBlock, text: str) -> np.ndarray:
             for value in batch.column(0):
                 np.add.at(total, block.find(value.as_py())[2], 1)
         found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["seed", "n"])
 
     counts = np.zeros(len(block.seeds), "i8")
-    for run, n in docs.select(text).mapInArrow(count, "run long, n long").groupBy("run").sum("n").toLocalIterator():
-        counts[run] = n
+    for seed, n in docs.select(text).mapInArrow(count, "seed long, n long").groupBy("seed").sum("n").toLocalIterator():
+        counts[seed] = n
     return counts
 
 
@@ -163,7 +172,7 @@ def find_copies(
     schema = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, item_id long, score double, end_word long"
     found = docs.sparkSession.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in schema.split(", "))))
     for block in _item_blocks(items, item_id, text):
-        block.keep_rarest(_run_counts(docs, block, text))
+        block.keep_rarest(_seed_counts(docs, block, text))
 
         def search(batches: Iterator[pa.RecordBatch], block: ItemBlock = block) -> Iterator[pa.RecordBatch]:
             for batch in batches:
