@@ -15,6 +15,7 @@ was copied.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.sources.parquet import scan_table
 
-#: Shorter test items can't be told from chance and are never found.
+#: Edited copies of shorter test items can't be told from chance; only exact ones are found.
 MIN_WORDS = 4
 #: An alignment counts from this share of the item's words on.
 MIN_SCORE = 0.5
@@ -37,11 +38,20 @@ MISMATCH, GAP = 0.5, 0.5
 BLOCK_ITEMS = 20_000
 
 _WORD_BYTES = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
+#: Letters of scripts that put no blanks between words (Thai to Tibetan, Burmese, Khmer, kana and
+#: Chinese characters), in a group, and the punctuation used with them.
+_UNSPACED = re.compile(
+    "([\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+    "|[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
 
 
 def words(text: str | None) -> list[bytes]:
-    """Lower-cased words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8").translate(_WORD_BYTES).split()
+    """Lower-cased words without punctuation. Where a script has no blanks, each letter is a word."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.lower().encode("utf-8").translate(_WORD_BYTES).split()
 
 
 def alignment(item: np.ndarray, window: np.ndarray) -> tuple[float, int]:
@@ -64,7 +74,7 @@ def places_to_search(length: int) -> int:
     words costs 1 or more, so at most m - MIN_SCORE * length steps are that long. The others, at
     least MIN_SCORE * length - 1, are seeds that begin at different places of the item.
     """
-    return length - max(1, ceil(MIN_SCORE * length) - 1)
+    return max(1, length - max(1, ceil(MIN_SCORE * length) - 1))
 
 
 class ItemBlock:
@@ -74,22 +84,27 @@ class ItemBlock:
         self.vocabulary: dict[bytes, int] = {}
         number = self.vocabulary
         self.items = [(item_id, np.array([number.setdefault(w, len(number) + 1) for w in ws], "i8")) for item_id, ws in items]
-        self.seeds = np.unique(np.concatenate([np.zeros(0, "i8"), *(self.pairs(numbers)[0] for _, numbers in self.items)]))
+        self.single = any(len(numbers) == 1 for _, numbers in self.items)
+        self.seeds = np.unique(np.concatenate([np.zeros(0, "i8"), *(self.pairs(numbers, len(numbers) == 1)[0] for _, numbers in self.items)]))
         self.places: dict[int, list[tuple[int, int]]] = {}
 
-    def pairs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of known words with at most one word between them, and where each begins."""
+    def pairs(self, numbers: np.ndarray, single: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of known words with at most one word between them, and where each begins.
+
+        With ``single``, each known word by itself too, for items of one word.
+        """
         at = np.flatnonzero(numbers)
         near = [at[:-step][at[step:] - at[:-step] <= 2] for step in (1, 2)]
         ends = [at[step:][at[step:] - at[:-step] <= 2] for step in (1, 2)]
         begin = np.concatenate(near)
-        return numbers[begin] * (len(self.vocabulary) + 1) + numbers[np.concatenate(ends)], begin
+        pairs = numbers[begin] * (len(self.vocabulary) + 1) + numbers[np.concatenate(ends)]
+        return (np.concatenate([pairs, numbers[at]]), np.concatenate([begin, at])) if single else (pairs, begin)
 
     def keep_rarest(self, counts: np.ndarray) -> None:
         """Choose the seeds to search for, given how often each occurs in all texts."""
         self.places = defaultdict(list)
         for index, (_, numbers) in enumerate(self.items):
-            pairs, begin = self.pairs(numbers)
+            pairs, begin = self.pairs(numbers, len(numbers) == 1)
             often = np.bincount(begin, counts[np.searchsorted(self.seeds, pairs)], len(numbers) - 1)
             chosen = np.argsort(often, kind="stable")[: places_to_search(len(numbers))]
             for which in np.flatnonzero(np.isin(begin, chosen)):
@@ -100,7 +115,7 @@ class ItemBlock:
         """Word numbers of a text (0: in no item), where seeds begin in it, and the seeds' indices."""
         get = self.vocabulary.get
         numbers = np.array([get(word, 0) for word in words(text)], "i8")
-        pairs, at = self.pairs(numbers)
+        pairs, at = self.pairs(numbers, self.single)
         if not len(at) or not len(self.seeds):
             return numbers, at[:0], at[:0]
         index = np.searchsorted(self.seeds, pairs).clip(max=len(self.seeds) - 1)
@@ -117,6 +132,10 @@ class ItemBlock:
         for item, begins in starts.items():
             item_id, item_words = self.items[item]
             size = len(item_words)  # a copy has at most so many words added or missing
+            if size < MIN_WORDS:
+                if exact := [b for b in begins if b >= 0 and np.array_equal(numbers[b : b + size], item_words)]:
+                    yield item_id, 1.0, max(exact) + size
+                continue
             best, until = (0.0, 0), -size
             for begin in sorted(begins):
                 if begin < until:
@@ -134,7 +153,7 @@ class ItemBlock:
 def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[ItemBlock]:
     block: list[tuple[int, list[bytes]]] = []
     for row in items.select(item_id, text).filter(F.col(text).isNotNull()).toLocalIterator():
-        if len(item_words := words(row[1])) >= MIN_WORDS:
+        if item_words := words(row[1]):
             block.append((row[0], item_words))
         if len(block) == BLOCK_ITEMS:
             yield ItemBlock(block)
