@@ -5,11 +5,15 @@ The probability of a text is the product, over its words and a closing end token
 
 * The ``CLUSTERED_WORDS`` most frequent words get their classes by exchange clustering: words
   are moved, one at a time, to the class that makes the training text most likely.
-* All other words, unseen ones too, belong to a class by their ending.
+* Every other word of the training texts then moves to the class that its neighbours make most
+  likely, for ``ASSIGN_PASSES`` passes. Neighbours count by their class if they are clustered
+  words, or else by their ending.
+* Words that the training texts don't hold belong to a class by their ending.
 
 Counts cover all training texts. A word is known by the 64-bit hash of its bytes. Counts of
 the ``FREQUENT_WORDS`` most frequent words go to every task as a table of bounded size, and only
-the other words of a text are joined with the full table, so no frequent word is shuffled.
+the other words of a text are joined with the full table, for their counts and classes, so no
+frequent word is shuffled.
 """
 
 from __future__ import annotations
@@ -31,8 +35,15 @@ from scrubjay.llm.tables import stored
 from scrubjay.sources.parquet import scan_table
 
 CLUSTERED_WORDS = 600
-#: Classes of the clustered words, and classes by ending of all other words.
+#: Classes of the training texts' words, and classes by ending of unseen words.
 WORD_CLASSES, ENDING_CLASSES = 32, 32
+#: The end token's class comes first, then those by ending, then those of the training texts' words.
+FIRST_CLASS = 1 + ENDING_CLASSES
+ALL_CLASSES = FIRST_CLASS + WORD_CLASSES
+#: Passes over all words that aren't clustered by exchange.
+ASSIGN_PASSES = 4
+#: Marks a word in a text whose class is yet to be looked up.
+RARE = 255
 FREQUENT_WORDS = 200_000
 #: Passes of the exchange over all clustered words, at most.
 EXCHANGE_PASSES = 12
@@ -152,16 +163,93 @@ def exchange(pairs: np.ndarray, first: int, classes: int = WORD_CLASSES, passes:
     return of
 
 
+def word_contexts(texts: DataFrame, classes: dict[int, int]) -> DataFrame:
+    """Between which classes each word outside ``classes`` stands: ``word, around, n``, two lists.
+
+    ``around`` is the class before times ``ALL_CLASSES`` plus the class after.
+    """
+    known = {word_key(END): 0, **classes}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = _Symbols(known)
+        for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, whole.num_rows, 2000)):
+            line = [END]
+            for text in batch.column(0):
+                line += words(text.as_py())
+                line.append(END)
+            if len(lookup) > MEMO_SIZE:
+                lookup.clear()
+            number = {word: i for i, word in enumerate(dict.fromkeys(line))}
+            keys = np.array([word_key(word) for word in number], "i8")
+            symbols = np.array([lookup[word] for word in number], "i8")
+            at = np.fromiter(map(number.__getitem__, line), "i8", len(line))
+            of = symbols[at]
+            found = at[1:-1] * ALL_CLASSES**2 + of[:-2] * ALL_CLASSES + of[2:]
+            other = np.array([key not in known for key in keys.tolist()])
+            found, n = np.unique(found[other[at[1:-1]]], return_counts=True)
+            columns = [pa.array(keys[found // ALL_CLASSES**2]), pa.array((found % ALL_CLASSES**2).astype("i4")), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "around", "n"])
+
+    counted = texts.mapInArrow(count, "word long, around int, n long").groupBy("word", "around").agg(F.sum("n").alias("n"))
+    return counted.groupBy("word").agg(F.collect_list(F.struct("around", "n")).alias("c")).select("word", F.col("c.around").alias("around"), F.col("c.n").alias("n"))
+
+
+def _likeliest(around: pa.Array, n: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The class of each word, counted from FIRST_CLASS, that its contexts make most likely."""
+    best = [np.zeros(0, "i8")]
+    for at in range(0, len(around), 256):
+        part, times = around.slice(at, 256), n.slice(at, 256)
+        lengths = part.value_lengths().to_numpy()
+        gains = weights[part.flatten().to_numpy()] * times.flatten().to_numpy()[:, None]
+        best.append(np.add.reduceat(gains, np.cumsum(lengths) - lengths).argmax(1))
+    return np.concatenate(best)
+
+
+def assign_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
+    """``word, class`` for all words of ``contexts``, given the clustered words' table of class pairs."""
+    own_before, own_after = table[:, FIRST_CLASS:], table[FIRST_CLASS:].T
+
+    def weigh(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        logs = [np.log(side + 0.5) - np.log(side.sum(0) + 0.5 * ALL_CLASSES) for side in (before, after)]
+        return (logs[0][:, None] + logs[1]).reshape(-1, WORD_CLASSES)
+
+    weights = weigh(own_before, own_after)
+    for _ in range(ASSIGN_PASSES - 1):
+
+        def count(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(len(weights) * WORD_CLASSES, "i8")
+            for batch in batches:
+                of = np.repeat(_likeliest(batch["around"], batch["n"], weights), batch["around"].value_lengths().to_numpy())
+                np.add.at(total, batch["around"].flatten().to_numpy() * WORD_CLASSES + of, batch["n"].flatten().to_numpy())
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
+
+        sums = np.zeros(len(weights) * WORD_CLASSES)
+        counted = contexts.select("around", "n").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        sums[counted["place"].to_numpy()] = counted["n"].to_numpy()
+        sums = sums.reshape(ALL_CLASSES, ALL_CLASSES, WORD_CLASSES)
+        weights = weigh(own_before + sums.sum(1), own_after + sums.sum(0))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of = FIRST_CLASS + _likeliest(batch["around"], batch["n"], weights)
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(of.astype("i4"))], names=["word", "class"])
+
+    return contexts.mapInArrow(choose, "word long, class int")
+
+
 @dataclass
 class ClassModel:
-    """Tables of bounded size that every task scores with."""
+    """Tables of bounded size that every task scores with, and the classes of all words."""
 
-    classes: dict[int, int]  # of the clustered words, by word key
+    classes: dict[int, int]  # of the most frequent words, by word key
     frequent: dict[int, int]  # counts of the most frequent words, by word key
-    transitions: np.ndarray  # log10 P(class | class before)
-    totals: np.ndarray  # log10 of each class's denominator for P(word | class)
+    ends: int  # count of the end token
     tokens: int
     distinct: int
+    word_classes: DataFrame | None  # word, class
+    transitions: np.ndarray | None = None  # log10 P(class | class before)
+    totals: np.ndarray | None = None  # log10 of each class's denominator for P(word | class)
 
     @property
     def base_total(self) -> float:
@@ -171,102 +259,141 @@ class ClassModel:
 def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """Fit the model to ``texts``, a single column, given their stored word counts."""
     end = word_key(END)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    frequent = dict(zip(top["word"].to_pylist(), top["n"].to_pylist()))
-    first = 1 + ENDING_CLASSES
-    chosen = [word for word in frequent if word != end][:CLUSTERED_WORDS]
-    symbols = {word: first + i for i, word in enumerate(chosen)}
-    pairs = count_pairs(texts, symbols, first + len(chosen))
-    of = exchange(pairs, first)
-    size = first + WORD_CLASSES
-    member = np.zeros((len(of), size))
+    only_words = counts.filter(F.col("word") != end)
+    chosen = [row.word for row in only_words.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()]
+    symbols = {word: FIRST_CLASS + i for i, word in enumerate(chosen)}
+    pairs = count_pairs(texts, symbols, FIRST_CLASS + len(chosen))
+    of = exchange(pairs, FIRST_CLASS)
+    member = np.zeros((len(of), ALL_CLASSES))
     member[np.arange(len(of)), of] = 1
-    table = member.T @ pairs @ member
-    transitions = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * size))
-    words_of, tokens_of = np.zeros(size), np.zeros(size)
-    others = counts.filter(~F.col("word").isin([end, *chosen])).groupBy("ending").agg(F.count("*"), F.sum("n"))
-    groups = [(0, 1, frequent.get(end, 0)), *((1 + e, v, n) for e, v, n in others.collect())]
-    for group, distinct, tokens in groups + [(int(of[symbols[word]]), 1, frequent[word]) for word in chosen]:
-        words_of[group] += distinct
-        tokens_of[group] += tokens
+    clustered = {word: int(of[symbol]) for word, symbol in symbols.items()}
+
+    contexts = stored(word_contexts(texts, clustered), "word-contexts")
+    known = counts.sparkSession.createDataFrame(list(clustered.items()), "word long, class int")
+    classes = stored(assign_classes(contexts, member.T @ pairs @ member).union(known), "word-classes")
+    classed = only_words.join(classes, "word")
+    top = classed.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n", "class").toArrow()
+    keys = top["word"].to_pylist()
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    classes = {word: int(of[symbol]) for word, symbol in symbols.items()}
-    return ClassModel(classes, frequent, transitions, np.log10(tokens_of + 0.5 * (words_of + 1)), tokens, distinct)
+    ends = counts.filter(F.col("word") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    model = ClassModel(dict(zip(keys, top["class"].to_pylist())), dict(zip(keys, top["n"].to_pylist())), ends, tokens, distinct, classes)
 
+    table = _class_pairs(_classified(texts.select(F.lit(0).alias("doc_id"), texts[0].alias("text")), counts, model, "doc_id", "text"))
+    model.transitions = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * ALL_CLASSES))
+    words_of, tokens_of = np.zeros(ALL_CLASSES), np.zeros(ALL_CLASSES)
+    words_of[0], tokens_of[0] = 1, ends
+    for group, n_words, n in classed.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+        words_of[group], tokens_of[group] = n_words, n
+    model.totals = np.log10(tokens_of + 0.5 * (words_of + 1))
+    return model
 
-def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores of every text, as ``doc_id, n_tokens, n_known, base_score, score``.
 
-    ``score`` is the model's log10 probability of the text and ``base_score`` that of a unigram
-    model with the same smoothing; ``10 ** (-score / n_tokens)`` is the perplexity. A null or
-    empty text is an end token alone. Repeated rows are scored each; other columns are left out.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _class_pairs(classified: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(ALL_CLASSES**2, "i8")
+        for batch in batches:
+            of, starts = _filled(batch["classes"], batch["rare"])
+            pairs = np.delete(of[:-1] * ALL_CLASSES + of[1:], starts[1:] - 1) if len(of) else of
+            total += np.bincount(pairs, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    table = np.zeros(ALL_CLASSES**2)
+    counted = classified.select("classes", "rare").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return table.reshape(ALL_CLASSES, ALL_CLASSES)
+
+
+def _filled(classes: pa.Array, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all texts in a row, those of rare words put in, and where each text begins."""
+    texts = classes.to_pylist()
+    lengths = np.array([len(text) for text in texts], "i8")
+    starts = np.cumsum(lengths) - lengths
+    of = np.frombuffer(b"".join(texts), "u1").astype("i8")
+    found = rare.flatten()
+    places = found.field("at")
+    times = places.value_lengths().to_numpy()
+    begin = np.repeat(np.repeat(starts, rare.value_lengths().to_numpy()), times)
+    of[begin + places.flatten().to_numpy()] = np.repeat(found.field("class").to_numpy(), times)
+    return of, starts
+
+
+def _classified(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: str, text: str) -> DataFrame:
+    """Of every text ``doc_id, n_tokens, n_known, logs``, and its words' ``classes`` with the ``rare`` ones apart."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.classes, model.frequent, model.ends))
     key_type = docs.schema[doc_id].dataType.simpleString()
-    schema = f"row long, doc_id {key_type}, word long, times int, n_tokens long, n_known long, logs double, fixed double"
+    schema = f"row long, doc_id {key_type}, word long, ending int, at array<int>, n_tokens long, n_known long, logs double, classes binary"
+    kinds = [pa.int64(), None, pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.binary()]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        lookup = _Symbols(model.classes)
-        counted: dict[bytes, tuple[int, float, bool]] = {}
-        end_count = model.frequent.get(word_key(END), 0)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, frequent, ends = shared.value
+        memo: dict[bytes, tuple[int, float]] = {}
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            keys: list[int] = []
-            times: list[int] = []
-            rare_of: list[int] = []
             sums: list[tuple] = []
+            others: list[tuple] = []
             for i, value in enumerate(batch.column(1)):
                 text_words = words(value.as_py())
-                classes = lookup.sequence(text_words)
-                known, logs = int(end_count > 0), float(np.log10(end_count + 0.5))
-                if len(counted) > MEMO_SIZE:
-                    counted.clear()
-                for word, n in Counter(text_words).items():
-                    found = counted.get(word)
-                    if found is None:
-                        key = word_key(word)
-                        often = model.frequent.get(key)
-                        found = counted[word] = (key, float(np.log10(often + 0.5)) if often else 0.0, bool(often))
-                    if found[2]:
-                        known += n
-                        logs += n * found[1]
-                    else:
-                        keys.append(found[0])
-                        times.append(n)
-                        rare_of.append(i)
-                fixed = model.transitions[classes[:-1], classes[1:]].sum() - model.totals[classes[1:]].sum()
-                sums.append((len(text_words) + 1, known, logs, float(fixed)))
+                if len(memo) > MEMO_SIZE:
+                    memo.clear()
+                for word in set(text_words).difference(memo):
+                    key = word_key(word)
+                    memo[word] = (classes[key], float(np.log10(frequent[key] + 0.5))) if key in frequent else (RARE, 0.0)
+                found = [memo[word] for word in text_words]
+                of = bytes([0, *(c for c, _ in found), 0])
+                rare: dict[bytes, list[int]] = {}
+                for at in np.flatnonzero(np.frombuffer(of, "u1") == RARE).tolist():
+                    rare.setdefault(text_words[at - 1], []).append(at)
+                others += ((i, word_key(word), ending_class(word), at) for word, at in rare.items())
+                known = len(found) - sum(map(len, rare.values())) + (ends > 0)
+                sums.append((len(found) + 1, known, sum(log for _, log in found) + float(np.log10(ends + 0.5)), of))
             # One row with the sums of each text. It counts no word, and its key only spreads the rows.
-            n, rare = batch.num_rows, len(keys)
-            place = np.concatenate([np.arange(n), np.array(rare_of, "i8")])
-            spread = (np.arange(row, row + n, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)).view("i8")
-            columns = [
-                pa.array(row + place),
-                batch.column(0).take(pa.array(place)),
-                pa.array(np.concatenate([spread, np.array(keys, "i8")])),
-                pa.array([0] * n + times, pa.int32()),
-                *(pa.array([s[k] for s in sums] + [0] * rare, kind) for k, kind in ((0, pa.int64()), (1, pa.int64()), (2, pa.float64()), (3, pa.float64()))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in schema.split(", ")])
+            n, empty = batch.num_rows, [None] * len(others)
+            place = np.concatenate([np.arange(n), np.array([other[0] for other in others], "i8")])
+            spread = (np.arange(row, row + n, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)).view("i8").tolist()
+            columns = [row + place, None, spread + [o[1] for o in others], [None] * n + [o[2] for o in others], [None] * n + [o[3] for o in others]]
+            columns += [[s[k] for s in sums] + empty for k in range(4)]
+            arrays = [batch.column(0).take(pa.array(place)) if kind is None else pa.array(column, kind) for column, kind in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
             row += n
 
-    seen = F.coalesce("n", F.lit(0))
-    parts = docs.select(doc_id, text).mapInArrow(score, schema).join(counts.select("word", "n"), "word", "left")
-    return (
-        parts.groupBy("row")
-        .agg(
-            F.first("doc_id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("logs") + F.col("times") * F.log10(seen + 0.5)).alias("logs"),
-            F.sum("fixed").alias("fixed"),
-        )
-        .select(
-            "doc_id", "n_tokens", "n_known",
-            (F.col("logs") - F.col("n_tokens") * model.base_total).alias("base_score"),
-            (F.col("logs") + F.col("fixed")).alias("score"),
-        )
+    known = counts.select("word", "n").join(model.word_classes, "word")
+    seen, times = F.coalesce("n", F.lit(0)), F.when(F.col("at").isNotNull(), F.size("at")).otherwise(0)
+    parts = docs.select(doc_id, text).mapInArrow(look_up, schema).join(known, "word", "left")
+    of = F.struct(F.coalesce("class", F.col("ending") + 1).alias("class"), "at")
+    return parts.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("n_known", F.lit(0)) + F.when(seen > 0, times).otherwise(0)).alias("n_known"),
+        F.sum(F.coalesce("logs", F.lit(0.0)) + times * F.log10(seen + 0.5)).alias("logs"),
+        F.first("classes", ignorenulls=True).alias("classes"),
+        F.collect_list(F.when(F.col("at").isNotNull(), of)).alias("rare"),
+    )
+
+
+def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Scores of every text, as ``doc_id, n_tokens, n_known, base_score, score``.
+
+    ``score`` is the model's log10 probability of the text and ``base_score`` that of a unigram
+    model with the same smoothing; ``10 ** (-score / n_tokens)`` is the perplexity. A null or
+    empty text is an end token alone. Repeated rows are scored each; other columns are left out.
+    """
+    weights = model.transitions - model.totals
+
+    @F.arrow_udf("double")
+    def fixed(classes: pa.Array, rare: pa.Array) -> pa.Array:
+        of, starts = _filled(classes, rare)
+        if not len(of):
+            return pa.array([], pa.float64())
+        steps = np.append(weights[of[:-1], of[1:]], 0.0)
+        steps[starts[1:] - 1] = 0  # from one text to the next
+        return pa.array(np.add.reduceat(steps, starts))
+
+    return _classified(docs, counts, model, doc_id, text).select(
+        "doc_id", "n_tokens", "n_known",
+        (F.col("logs") - F.col("n_tokens") * model.base_total).alias("base_score"),
+        (F.col("logs") + fixed("classes", "rare")).alias("score"),
     )
 
 
