@@ -36,7 +36,7 @@ TOP_PHRASES = 2000
 UNDETERMINED = "und"
 
 #: Bytes that are hashed at a time (more if there is no sign to cut at), and that are counted together.
-HASHED_BYTES, COUNTED_BYTES = 1 << 21, 1 << 23
+HASHED_BYTES, COUNTED_BYTES = 1 << 20, 1 << 22
 #: Subgroups in which the best phrases of a language are found first.
 RANKING_GROUPS = 64
 
@@ -109,8 +109,8 @@ class Runs:
         keys = [((part[0] ^ langs[part[3]]) * np.uint64(_MIX) >> np.uint64(64 - bits) << np.uint64(2)) | np.uint64(size) for size, part in enumerate(parts)]
         self.fingerprints = (np.concatenate(keys) ^ np.uint64(1 << 63)).view("i8")
         self.checks = (np.concatenate([part[1] ^ langs[part[3]] for part in parts]) >> np.uint64(32)).astype("u4")
-        self.starts = first + np.concatenate([part[2] for part in parts])
-        self.texts = np.concatenate([part[3] for part in parts])
+        self.starts = (first + np.concatenate([part[2] for part in parts])).astype("u4")
+        self.texts = np.concatenate([part[3] for part in parts]).astype("i4")
 
 
 def _runs(texts: pa.Array, langs: pa.Array, bits: int) -> Iterator[Runs]:
@@ -149,8 +149,9 @@ def count_fingerprints(docs: DataFrame, bits: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            blocks = list(_runs(batch["text"], batch["lang"], bits))
-            found, checks, starts, texts = (np.concatenate([getattr(b, name) for b in blocks]) for name in ("fingerprints", "checks", "starts", "texts"))
+            blocks = [(b.fingerprints, b.checks, b.starts, b.texts) for b in _runs(batch["text"], batch["lang"], bits)]
+            found, checks, starts, texts = map(np.concatenate, zip(*blocks))
+            del blocks
             lengths = pa.compute.binary_length(batch["text"]).to_numpy()
             order = np.argsort(found, kind="stable")
             found, checks = found[order], checks[order]
