@@ -1,12 +1,16 @@
 """Phrases: runs of words that stand together far more often than their parts do.
 
-1. Tasks hash every run of up to three words with a rolling polynomial over the texts' bytes, for
-   many texts at once. A run's fingerprint follows from two prefix sums, whatever its length.
-2. The shuffle adds up fingerprints, not words. Each keeps a pointer to one occurrence, and the
-   smallest and largest value of a second, independent polynomial.
-3. Where those two differ, several phrases share a fingerprint. They are counted again by their text.
-4. Only frequent phrases are read out of the texts that their pointers name, and each must give
-   its fingerprint again. Scores are then plain SQL on exact counts.
+1. Tasks hash runs of words with a rolling polynomial over the texts' bytes, for many texts at
+   once. A run's fingerprint follows from two prefix sums, whatever its length.
+2. The shuffle adds up fingerprints, not words. Each keeps a pointer to one occurrence, and the sum
+   of a second, independent polynomial over all occurrences.
+3. Only frequent phrases are read out of the texts that their pointers name. Where the sum isn't
+   that of the phrase alone, phrases share the fingerprint, and are counted again by their text.
+4. Scores are plain SQL on exact counts.
+
+Words are counted first, then pairs, then runs of three. A run can only be frequent if both shorter
+runs in it are, so the frequent ones are marked in a table of ``FILTER_BITS`` bits, and tasks leave
+out longer runs without a mark. Where the table fills up, more rows are shuffled; results are the same.
 
 Texts are bytes in UTF-8 here, with A to Z in lower case. The signs ``.,;:!?`` and line breaks
 cut a text into pieces that no phrase crosses; blanks and tabs separate words.
@@ -17,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +40,9 @@ TOP_PHRASES = 2000
 #: Language of documents that have none.
 UNDETERMINED = "und"
 
+#: Size of the table that marks frequent runs. It goes to every task.
+FILTER_BITS = 1 << 26
+
 #: Bytes that are hashed at a time (more if there is no sign to cut at), and that are counted together.
 HASHED_BYTES, COUNTED_BYTES = 1 << 20, 1 << 22
 #: Subgroups in which the best phrases of a language are found first.
@@ -67,53 +75,87 @@ def _powers(count: int, known: dict = {}) -> np.ndarray:
     return known["table"]
 
 
+#: Bits of the second polynomial. Sums of so few don't overflow.
+CHECK_BITS = 20
+
+
 def language_key(lang: str) -> int:
     return xxhash.xxh3_64_intdigest(lang.encode())
 
 
-def fingerprint(phrase: bytes, size: int, lang: str, bits: int = 62) -> int:
-    """Fingerprint of a phrase of ``size`` words with single blanks between them.
+def fingerprint(phrase: bytes, size: int, lang: str, bits: int = 62) -> tuple[int, int]:
+    """Fingerprint and check of a phrase of ``size`` words with single blanks between them.
 
-    The last two bits are its number of words. Fewer ``bits`` make more phrases collide.
+    The last two bits of the fingerprint are the number of words. Fewer ``bits`` make more phrases collide.
     """
-    total = sum(int(_VALUES[0, byte]) * pow(_BASES[0], at, 2**64) for at, byte in enumerate(phrase))
-    mixed = ((total ^ language_key(lang)) * _MIX) % 2**64 >> (64 - bits)
-    return (mixed << 2 | size) - (1 << 63)
+    one, two = (
+        sum(int(values[byte]) * pow(base, at, 2**64) for at, byte in enumerate(phrase)) % 2**64 ^ language_key(lang)
+        for values, base in zip(_VALUES, _BASES)
+    )
+    return (one * _MIX % 2**64 >> (64 - bits) << 2 | size) - (1 << 63), two >> (64 - CHECK_BITS)
 
 
 class Runs:
-    """All runs of up to ``LONGEST`` words in bytes whose texts each end with a line break.
+    """All runs of ``size`` words in bytes whose texts each end with a line break.
 
     ``fingerprints``, ``checks``, ``starts`` (places of the first byte) and ``texts`` (numbers of
-    the texts) have one entry for each run. A language's words are counted by runs of no words.
+    the texts) have one entry for each run. Runs of no words stand for the words of a language.
+    ``marked`` tells by fingerprint which runs one word shorter are frequent; others aren't followed up.
     """
 
-    def __init__(self, data: np.ndarray, first: int, ends: np.ndarray, langs: np.ndarray, bits: int):
+    def __init__(self, data: np.ndarray, first: int, ends: np.ndarray, langs: np.ndarray, bits: int, size: int, marked: np.ndarray | None = None):
         is_word = _IS_WORD[data]
         edges = np.flatnonzero(np.diff(is_word, prepend=False, append=False))
         start, end = edges[::2], edges[1::2]
+        text = np.searchsorted(ends, first + start, "right").astype("i4")
         kept = is_word | np.concatenate([[False], is_word[:-1]])  # words, each with one byte after it
-        kept_before = np.cumsum(kept)
+        kept_before = np.cumsum(kept, dtype="i4")
         at, to = kept_before[start] - 1, kept_before[end - 1]
         values = np.where(is_word, data, 32)[kept]
-        pieces = np.cumsum(_IS_BREAK[data])[start]
-        text = np.searchsorted(ends, first + start, "right")
+        pieces = np.cumsum(_IS_BREAK[data], dtype="i4")[start]
         powers = _powers(len(values) + 1)
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(v[values] * p[: len(values)])]) for v, p in zip(_VALUES, powers)]
-        parts: list[list[np.ndarray]] = [[np.zeros(len(start), "u8"), np.zeros(len(start), "u8"), start, text]]
-        for size in range(1, LONGEST + 1):
-            a = np.arange(max(len(start) - size + 1, 0))
-            a = a[pieces[a] == pieces[a + size - 1]]
-            hashes = [(s[to[a + size - 1]] - s[at[a]]) * inverse[at[a]] for s, inverse in zip(sums, powers[2:])]
-            parts.append([*hashes, start[a], text[a]])
-        keys = [((part[0] ^ langs[part[3]]) * np.uint64(_MIX) >> np.uint64(64 - bits) << np.uint64(2)) | np.uint64(size) for size, part in enumerate(parts)]
-        self.fingerprints = (np.concatenate(keys) ^ np.uint64(1 << 63)).view("i8")
-        self.checks = (np.concatenate([part[1] ^ langs[part[3]] for part in parts]) >> np.uint64(32)).astype("u4")
-        self.starts = (first + np.concatenate([part[2] for part in parts])).astype("u4")
-        self.texts = np.concatenate([part[3] for part in parts]).astype("i4")
-
-
-def _runs(texts: pa.Array, langs: pa.Array, bits: int) -> Iterator[Runs]:
+
+        def hashes(a: np.ndarray, words: int, which: int) -> np.ndarray:
+            total = (sums[which][to[a + words - 1]] - sums[which][at[a]]) * powers[2 + which][at[a]] if words else np.uint64(0)
+            return total ^ langs[text[a]]
+
+        def keys(a: np.ndarray, words: int) -> np.ndarray:
+            mixed = hashes(a, words, 0) * np.uint64(_MIX) >> np.uint64(64 - bits)
+            return (mixed << np.uint64(2) | np.uint64(words)) ^ np.uint64(1 << 63)
+
+        a = np.arange(max(len(start) - max(size, 1) + 1, 0))
+        a = a[pieces[a] == pieces[a + max(size, 1) - 1]]
+        if marked is not None:
+            frequent = is_marked(marked, keys(np.arange(len(start) - size + 2), size - 1)) if len(a) else a
+            a = a[frequent[a] & frequent[a + 1]] if len(a) else a
+        self.fingerprints = keys(a, size).view("i8")
+        self.checks = hashes(a, size, 1) >> np.uint64(64 - CHECK_BITS)
+        self.starts = (first + start[a]).astype("u4")
+        self.texts = text[a]
+
+
+def _slot(fingerprints: np.ndarray) -> np.ndarray:
+    """The bit of each fingerprint in a table of marks."""
+    return fingerprints >> np.uint64(2) & np.uint64(FILTER_BITS - 1)
+
+
+def is_marked(marked: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    slots = _slot(fingerprints)
+    return (marked[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def mark(counted: DataFrame) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits with those of the given fingerprints set."""
+    slot = F.shiftrightunsigned("fingerprint", 2).bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.expr(f"shiftleft(1L, cast((shiftrightunsigned(fingerprint, 2) & {FILTER_BITS - 1}) & 63 as int))")
+    words = counted.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("marks")).toArrow()
+    marked = np.zeros(FILTER_BITS // 64, "u8")
+    marked[words["word"].to_numpy()] = words["marks"].to_numpy().view("u8")
+    return marked
+
+
+def _runs(texts: pa.Array, langs: pa.Array, bits: int, size: int, marked: np.ndarray | None = None) -> Iterator[Runs]:
     """The runs of a batch of texts, in blocks that end between two pieces."""
     offsets = np.frombuffer(texts.buffers()[1], "i4")[texts.offset : texts.offset + len(texts) + 1]
     data = _LOWER[np.frombuffer(texts.buffers()[2], "u1")[offsets[0] : offsets[-1]]]
@@ -125,7 +167,7 @@ def _runs(texts: pa.Array, langs: pa.Array, bits: int) -> Iterator[Runs]:
         last = first + HASHED_BYTES
         while last < len(data) and not _IS_BREAK[data[last - 1]]:
             last += 1
-        yield Runs(data[first:last], first, ends, keys, bits)
+        yield Runs(data[first:last], first, ends, keys, bits, size, marked)
         first = last
 
 
@@ -140,38 +182,45 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = to
 
 
-def count_fingerprints(docs: DataFrame, bits: int) -> DataFrame:
-    """``fingerprint, n, low, high, doc_id`` of all frequent runs of words.
+def _phrase_at(data: bytes, place: int, size: int) -> bytes:
+    """The run of ``size`` words at a place, with single blanks; empty if there is none."""
+    match = _RUNS[size].match(data, place)
+    return re.sub(rb"[ \t]+", b" ", match[0]) if match and size else b""
 
-    ``low`` and ``high`` hold the smallest and largest check in their upper half; ``low`` has the
-    place of an occurrence in its lower half, and ``doc_id`` names the text.
+
+def count_fingerprints(docs: DataFrame, bits: int, sizes: tuple[int, ...], marked: np.ndarray | None = None) -> DataFrame:
+    """``fingerprint, n, checks, doc_id, place`` of the frequent runs of the given sizes.
+
+    ``checks`` is the sum of all occurrences' checks; ``doc_id`` and ``place`` (a byte) point to one of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            blocks = [(b.fingerprints, b.checks, b.starts, b.texts) for b in _runs(batch["text"], batch["lang"], bits)]
+        for batch, size in ((part, size) for part in _batches(batches) for size in sizes):
+            blocks = [(b.fingerprints, b.checks, b.starts, b.texts) for b in _runs(batch["text"], batch["lang"], bits, size, marked)]
             found, checks, starts, texts = map(np.concatenate, zip(*blocks))
             del blocks
-            lengths = pa.compute.binary_length(batch["text"]).to_numpy()
+            lengths = pa.compute.binary_length(batch["text"]).to_numpy().astype("i8")
             order = np.argsort(found, kind="stable")
-            found, checks = found[order], checks[order]
-            new = np.concatenate([[True], (found[1:] != found[:-1]) | (checks[1:] != checks[:-1])])
-            at = np.flatnonzero(new)
+            found = found[order]
+            at = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else order
             one = order[at]
-            place = starts[one] - (np.cumsum(lengths) - lengths)[texts[one]]
-            marks = (checks[at].astype("u8") << np.uint64(32) | place.astype("u8")).view("i8")
-            columns = [pa.array(found[at]), pa.array(np.diff(at, append=len(found))), pa.array(marks), batch["doc_id"].take(pa.array(texts[one]))]
-            yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", "n", "mark", "doc_id"])
+            place = (starts[one] - (np.cumsum(lengths) - lengths)[texts[one]]).astype("i4")
+            total = np.add.reduceat(checks[order], at).view("i8") if len(at) else at
+            columns = [pa.array(found[at]), pa.array(np.diff(at, append=len(found))), pa.array(total), batch["doc_id"].take(pa.array(texts[one])), pa.array(place)]
+            yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", "n", "checks", "doc_id", "place"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    counted = docs.mapInArrow(count, f"fingerprint long, n long, mark long, doc_id {key}").groupBy("fingerprint").agg(
-        F.sum("n").alias("n"), F.min("mark").alias("low"), F.max("mark").alias("high"), F.min_by("doc_id", "mark").alias("doc_id")
+    counted = docs.mapInArrow(count, f"fingerprint long, n long, checks long, doc_id {key}, place int").groupBy("fingerprint").agg(
+        F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.first("doc_id").alias("doc_id"), F.first("place").alias("place")
     )
     return counted.filter(F.col("n") >= MIN_COUNT)
 
 
-def read_phrases(docs: DataFrame, pointers: DataFrame, bits: int) -> DataFrame:
-    """The phrases that ``pointers`` (``fingerprint, n, low, doc_id``) stand for, as ``lang, size, phrase, n``."""
+def read_phrases(docs: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
+    """``fingerprint, lang, size, phrase, n`` of what ``count_fingerprints`` gives.
+
+    ``phrase`` is null where several phrases share the fingerprint.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 100) for whole in batches for at in range(0, whole.num_rows, 100)):
@@ -179,20 +228,18 @@ def read_phrases(docs: DataFrame, pointers: DataFrame, bits: int) -> DataFrame:
             for lang, text, found in zip(*(batch[name] for name in ("lang", "text", "found"))):
                 lang, data = lang.as_py(), text.as_py().encode().lower()
                 for item in found.as_py():
-                    key, place = item["fingerprint"], item["low"] & 0xFFFFFFFF
-                    size = key & 3
-                    match = _RUNS[size].match(data, place)
-                    phrase = b" ".join(match[0].split()) if match else b""
-                    if fingerprint(phrase, size, lang, bits) == key:  # not so if another row has the same doc_id
-                        rows.append((key, lang, size, phrase.decode(), item["n"]))
+                    key, n = item["fingerprint"], item["n"]
+                    phrase = _phrase_at(data, item["place"], key & 3)
+                    own, check = fingerprint(phrase, key & 3, lang, bits)
+                    if own == key:  # not so if another row has the same doc_id
+                        rows.append((key, lang, key & 3, phrase.decode() if check * n == item["checks"] else None, n))
             columns = list(zip(*rows)) or [[]] * 5
             kinds = (pa.int64(), pa.string(), pa.int32(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["fingerprint", "lang", "size", "phrase", "n"])
 
-    found = pointers.groupBy("doc_id").agg(F.collect_list(F.struct("fingerprint", "low", "n")).alias("found"))
-    texts = docs.join(found, "doc_id").select("lang", "text", "found")
-    phrases = texts.mapInArrow(read, "fingerprint long, lang string, size int, phrase string, n long")
-    return phrases.dropDuplicates(["fingerprint"]).drop("fingerprint")
+    found = counted.groupBy("doc_id").agg(F.collect_list(F.struct("fingerprint", "place", "n", "checks")).alias("found"))
+    texts = docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"])).select("lang", "text", "found")
+    return texts.mapInArrow(read, "fingerprint long, lang string, size int, phrase string, n long").dropDuplicates(["fingerprint"])
 
 
 def count_texts(docs: DataFrame, fingerprints: list[int], bits: int) -> DataFrame:
@@ -203,11 +250,10 @@ def count_texts(docs: DataFrame, fingerprints: list[int], bits: int) -> DataFram
         for batch in _batches(batches):
             counts: Counter = Counter()
             data, langs = b"".join(text.as_py().encode() for text in batch["text"]).lower(), batch["lang"].to_pylist()
-            for block in _runs(batch["text"], batch["lang"], bits):
-                for i in np.flatnonzero(np.isin(block.fingerprints, wanted)).tolist():
-                    size = int(block.fingerprints[i]) & 3
-                    phrase = b" ".join(_RUNS[size].match(data, block.starts[i])[0].split())
-                    counts[langs[block.texts[i]], size, phrase.decode()] += 1
+            for size in range(LONGEST + 1):
+                for block in _runs(batch["text"], batch["lang"], bits, size):
+                    for i in np.flatnonzero(np.isin(block.fingerprints, wanted)).tolist():
+                        counts[langs[block.texts[i]], size, _phrase_at(data, block.starts[i], size).decode()] += 1
             columns = list(zip(*((*key, n) for key, n in counts.items()))) or [[]] * 4
             kinds = (pa.string(), pa.int32(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "size", "phrase", "n"])
@@ -226,10 +272,12 @@ def frequent_phrases(docs: DataFrame, bits: int = 62) -> DataFrame:
         "doc_id", F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)).alias("lang"),
         F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"),
     )
-    counted = stored(count_fingerprints(texts, bits), "phrase-fingerprints")
-    shared = F.shiftright("low", 32) != F.shiftright("high", 32)
-    phrases = read_phrases(texts, counted.filter(~shared), bits)
-    collided = [row[0] for row in counted.filter(shared).select("fingerprint").collect()]
+    levels = [stored(count_fingerprints(texts, bits, (0, 1)), "frequent-words")]
+    for size in range(2, LONGEST + 1):
+        levels.append(stored(count_fingerprints(texts, bits, (size,), mark(levels[-1])), "frequent-runs"))
+    phrases = stored(read_phrases(texts, reduce(DataFrame.union, levels), bits), "phrases")
+    collided = [row[0] for row in phrases.filter("phrase is null").select("fingerprint").collect()]
+    phrases = phrases.filter("phrase is not null").drop("fingerprint")
     return phrases.union(count_texts(texts, collided, bits)) if collided else phrases
 
 
@@ -273,4 +321,4 @@ def score_phrases(phrases: DataFrame, top: int = TOP_PHRASES) -> DataFrame:
 
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best phrases of two or three words in each language of the documents table."""
-    return score_phrases(stored(frequent_phrases(scan_table(spark, tables_dir, "documents")), "phrases"))
+    return score_phrases(frequent_phrases(scan_table(spark, tables_dir, "documents")))

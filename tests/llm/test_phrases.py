@@ -20,7 +20,7 @@ def made_documents() -> list[tuple]:
     odd = [None, "", " \t", "\n", "tick tock " * 20_000, "no" * 30_000]
     rows += [(1000 + i, text, "en") for i, text in enumerate(odd)]
     # Repeated rows, and two texts with one id.
-    return rows + [rows[0], rows[0], (7, "ice cream of the night " * 12, "en"), (None, "tick tock", "xx")]
+    return rows + [rows[0], rows[0], (7, "ice cream of the night " * 12, "en"), (None, "null id " * 15, "xx")]
 
 
 def expected(rows: list[tuple], top: int) -> list[tuple]:
@@ -68,11 +68,11 @@ def test_long_texts_are_hashed_in_blocks(spark, monkeypatch):
     import pyarrow as pa
 
     texts = ["one two. three four five, six\n", "seven " * 40 + "\n", "eight nine\n"]
-    blocks = list(phrases._runs(pa.array(["skipped", *texts])[1:], pa.array(["en"] * 3), 62))
-    assert len(blocks) == 2
-    keys = [key for block in blocks for key in block.fingerprints.tolist()]
+    blocks = {size: list(phrases._runs(pa.array(["skipped", *texts])[1:], pa.array(["en"] * 3), 62, size)) for size in (1, 2, 3)}
+    assert [len(found) for found in blocks.values()] == [2, 2, 2]
+    keys = [key for found in blocks.values() for block in found for key in block.fingerprints.tolist()]
     for phrase, times in (("three four five", 1), ("seven seven", 39), ("eight", 1), ("two three", 0)):
-        assert keys.count(phrases.fingerprint(phrase.encode(), phrase.count(" ") + 1, "en")) == times
+        assert keys.count(phrases.fingerprint(phrase.encode(), phrase.count(" ") + 1, "en")[0]) == times
 
 
 def test_no_documents_give_no_phrases(spark):
