@@ -5,10 +5,12 @@ The probability of a text is the product, over its words and a closing end token
 
 * The ``CLUSTERED_WORDS`` most frequent words get their classes by exchange clustering: words
   are moved, one at a time, to the class that makes the training text most likely.
-* Every other word of the training texts then moves to the class that its neighbours make most
-  likely, for ``ASSIGN_PASSES`` passes. Neighbours count by their class if they are clustered
-  words, or else by their ending.
-* Words that the training texts don't hold belong to a class by their ending.
+* Every other word that the training texts hold twice or more then moves to the class that its
+  neighbours make most likely, for ``ASSIGN_PASSES`` passes. Neighbours count by their class if
+  they are clustered words, or else by their ending.
+* Words that the training texts hold once, or not at all, belong to a class by their ending. So
+  words seen once tell where new words stand. Each class keeps a share for words unseen, which is
+  dealt out as if there were as many of them as there are known words.
 
 Counts cover all training texts. A word is known by the 64-bit hash of its bytes. Counts of
 the ``FREQUENT_WORDS`` most frequent words go to every task as a table of bounded size, and only
@@ -34,7 +36,7 @@ from scrubjay.llm.language import fold
 from scrubjay.llm.tables import stored
 from scrubjay.sources.parquet import scan_table
 
-CLUSTERED_WORDS = 600
+CLUSTERED_WORDS = 1000
 #: Classes of the training texts' words, and classes by ending of unseen words.
 WORD_CLASSES, ENDING_CLASSES = 32, 32
 #: The end token's class comes first, then those by ending, then those of the training texts' words.
@@ -47,7 +49,9 @@ RARE = 255
 FREQUENT_WORDS = 200_000
 #: Passes of the exchange over all clustered words, at most.
 EXCHANGE_PASSES = 12
-#: Words that a task remembers the class and count of.
+#: Texts that are looked up together.
+TEXTS_AT_ONCE = 2000
+#: Words that a task remembers the symbol of.
 MEMO_SIZE = 500_000
 
 #: The end token. No word is empty.
@@ -240,14 +244,13 @@ def assign_classes(contexts: DataFrame, table: np.ndarray) -> DataFrame:
 
 @dataclass
 class ClassModel:
-    """Tables of bounded size that every task scores with, and the classes of all words."""
+    """What scoring needs: the table of all words, and tables of bounded size for every task."""
 
-    classes: dict[int, int]  # of the most frequent words, by word key
-    frequent: dict[int, int]  # counts of the most frequent words, by word key
+    words: DataFrame  # word, n, class
+    frequent: tuple[np.ndarray, np.ndarray, np.ndarray]  # keys of the most frequent words in order, their classes and counts
     ends: int  # count of the end token
     tokens: int
     distinct: int
-    word_classes: DataFrame | None  # word, class
     transitions: np.ndarray | None = None  # log10 P(class | class before)
     totals: np.ndarray | None = None  # log10 of each class's denominator for P(word | class)
 
@@ -256,11 +259,11 @@ class ClassModel:
         return float(np.log10(self.tokens + 0.5 * (self.distinct + 1)))
 
 
-def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Fit the model to ``texts``, a single column, given their stored word counts."""
+def cluster(texts: DataFrame, counts: DataFrame) -> ClassModel:
+    """Give each word of ``texts``, a single column, its class. ``counts`` is their stored ``count_words``."""
     end = word_key(END)
     only_words = counts.filter(F.col("word") != end)
-    chosen = [row.word for row in only_words.orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()]
+    chosen = [row.word for row in only_words.filter("n > 1").orderBy(F.desc("n"), "word").limit(CLUSTERED_WORDS).collect()]
     symbols = {word: FIRST_CLASS + i for i, word in enumerate(chosen)}
     pairs = count_pairs(texts, symbols, FIRST_CLASS + len(chosen))
     of = exchange(pairs, FIRST_CLASS)
@@ -268,24 +271,30 @@ def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
     member[np.arange(len(of)), of] = 1
     clustered = {word: int(of[symbol]) for word, symbol in symbols.items()}
 
-    contexts = stored(word_contexts(texts, clustered), "word-contexts")
+    contexts = stored(word_contexts(texts, clustered).filter("n != array(1L)"), "word-contexts")
     known = counts.sparkSession.createDataFrame(list(clustered.items()), "word long, class int")
-    classes = stored(assign_classes(contexts, member.T @ pairs @ member).union(known), "word-classes")
-    classed = only_words.join(classes, "word")
-    top = classed.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n", "class").toArrow()
-    keys = top["word"].to_pylist()
+    classes = assign_classes(contexts, member.T @ pairs @ member).union(known)
+    classed = only_words.join(classes, "word", "left").select("word", "n", F.coalesce("class", F.col("ending") + 1).alias("class"))
+    classed = stored(classed, "word-classes")
+    top = classed.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).orderBy("word").toArrow()
+    frequent = tuple(top[name].to_numpy() for name in ("word", "class", "n"))
     distinct, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     ends = counts.filter(F.col("word") == end).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    model = ClassModel(dict(zip(keys, top["class"].to_pylist())), dict(zip(keys, top["n"].to_pylist())), ends, tokens, distinct, classes)
+    return ClassModel(classed, frequent, ends, tokens, distinct)
 
-    table = _class_pairs(_classified(texts.select(F.lit(0).alias("doc_id"), texts[0].alias("text")), counts, model, "doc_id", "text"))
+
+def fit(model: ClassModel, classified: DataFrame) -> None:
+    """Set the model's probabilities, given what ``classify`` found in the training texts.
+
+    A word with count ``c`` has a share of ``c + 0.5`` in its class, and all unseen words together 0.5.
+    """
+    table = _class_pairs(classified)
     model.transitions = np.log10((table + 0.5) / (table.sum(1, keepdims=True) + 0.5 * ALL_CLASSES))
     words_of, tokens_of = np.zeros(ALL_CLASSES), np.zeros(ALL_CLASSES)
-    words_of[0], tokens_of[0] = 1, ends
-    for group, n_words, n in classed.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
+    tokens_of[0] = model.ends
+    for group, n_words, n in model.words.groupBy("class").agg(F.count("*"), F.sum("n")).collect():
         words_of[group], tokens_of[group] = n_words, n
     model.totals = np.log10(tokens_of + 0.5 * (words_of + 1))
-    return model
 
 
 def _class_pairs(classified: DataFrame) -> np.ndarray:
@@ -319,48 +328,71 @@ def _filled(classes: pa.Array, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return of, starts
 
 
-def _classified(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: str, text: str) -> DataFrame:
-    """Of every text ``doc_id, n_tokens, n_known, logs``, and its words' ``classes`` with the ``rare`` ones apart."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.classes, model.frequent, model.ends))
+def _look_up(texts: pa.Array, frequent: tuple[np.ndarray, ...], ends: int) -> tuple[list[pa.Array], list[pa.Array]]:
+    """Sums and classes of each text, and where its words stand that aren't frequent ones.
+
+    The first list has ``n_tokens, n_known, logs, classes``; the second the number of the text,
+    ``word, ending, at``, with one entry for each text and rare word.
+    """
+    line: list[bytes] = []
+    lengths = np.zeros(len(texts), "i8")
+    for i, text in enumerate(texts):
+        found = words(text.as_py())
+        line += found
+        line.append(END)
+        lengths[i] = len(found) + 1
+    number = {word: i for i, word in enumerate(dict.fromkeys(line))}
+    at = np.fromiter(map(number.__getitem__, line), "i8", len(line))
+    keys = np.array([word_key(word) for word in number], "i8")
+    known_keys, known_classes, known_counts = (np.append(table, last) for table, last in zip(frequent, (2**63 - 1, RARE, 0)))
+    place = np.searchsorted(known_keys[:-1], keys)
+    hit = known_keys[place] == keys
+    of, counted = np.where(hit, known_classes[place], RARE).astype("u1"), np.where(hit, known_counts[place], 0)
+    of[number[END]], counted[number[END]] = 0, ends
+    logs = np.where(of == RARE, 0, np.log10(counted + 0.5))
+
+    starts = np.cumsum(lengths) - lengths
+    classes = np.insert(of[at], starts, 0)  # each text stands between two end tokens
+    offsets = np.append(0, np.cumsum(lengths + 1)).astype("i4")
+    sequences = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(classes)])
+    sums = [pa.array(lengths), pa.array(np.add.reduceat((counted > 0)[at].astype("i8"), starts)), pa.array(np.add.reduceat(logs[at], starts)), sequences]
+
+    rare = np.flatnonzero(of[at] == RARE)
+    text_of = np.repeat(np.arange(len(texts)), lengths)[rare]
+    pair = text_of * len(number) + at[rare]
+    order = np.argsort(pair, kind="stable")
+    first = np.flatnonzero(np.diff(pair[order], prepend=-1))
+    positions = pa.ListArray.from_arrays(np.append(first, len(rare)).astype("i4"), (rare - starts[text_of] + 1)[order].astype("i4"))
+    text_of, word = np.divmod(pair[order][first], len(number))
+    endings = np.array([ending_class(word) for word in number], "i4")
+    return sums, [pa.array(text_of), pa.array(keys[word]), pa.array(endings[word]), positions]
+
+
+def classify(docs: DataFrame, model: ClassModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Of every text ``doc_id, n_tokens, n_known, logs``, and its words' ``classes`` with the ``rare`` ones apart.
+
+    ``logs`` sums the logarithms of all words' counts. Fit and score from the stored result.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.ends))
     key_type = docs.schema[doc_id].dataType.simpleString()
     schema = f"row long, doc_id {key_type}, word long, ending int, at array<int>, n_tokens long, n_known long, logs double, classes binary"
-    kinds = [pa.int64(), None, pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.binary()]
+    names = [column.split()[0] for column in schema.split(", ")]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, frequent, ends = shared.value
-        memo: dict[bytes, tuple[int, float]] = {}
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            sums: list[tuple] = []
-            others: list[tuple] = []
-            for i, value in enumerate(batch.column(1)):
-                text_words = words(value.as_py())
-                if len(memo) > MEMO_SIZE:
-                    memo.clear()
-                for word in set(text_words).difference(memo):
-                    key = word_key(word)
-                    memo[word] = (classes[key], float(np.log10(frequent[key] + 0.5))) if key in frequent else (RARE, 0.0)
-                found = [memo[word] for word in text_words]
-                of = bytes([0, *(c for c, _ in found), 0])
-                rare: dict[bytes, list[int]] = {}
-                for at in np.flatnonzero(np.frombuffer(of, "u1") == RARE).tolist():
-                    rare.setdefault(text_words[at - 1], []).append(at)
-                others += ((i, word_key(word), ending_class(word), at) for word, at in rare.items())
-                known = len(found) - sum(map(len, rare.values())) + (ends > 0)
-                sums.append((len(found) + 1, known, sum(log for _, log in found) + float(np.log10(ends + 0.5)), of))
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            sums, (text_of, *rare) = _look_up(batch.column(1), *shared.value)
+            rows = np.arange(row, row + batch.num_rows)
+            row += batch.num_rows
             # One row with the sums of each text. It counts no word, and its key only spreads the rows.
-            n, empty = batch.num_rows, [None] * len(others)
-            place = np.concatenate([np.arange(n), np.array([other[0] for other in others], "i8")])
-            spread = (np.arange(row, row + n, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)).view("i8").tolist()
-            columns = [row + place, None, spread + [o[1] for o in others], [None] * n + [o[2] for o in others], [None] * n + [o[3] for o in others]]
-            columns += [[s[k] for s in sums] + empty for k in range(4)]
-            arrays = [batch.column(0).take(pa.array(place)) if kind is None else pa.array(column, kind) for column, kind in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in schema.split(", ")])
-            row += n
-
-    known = counts.select("word", "n").join(model.word_classes, "word")
+            spread = (rows.astype("u8") * np.uint64(0x9E3779B97F4A7C15)).view("i8")
+            none = [pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column(0), pa.array(spread), *none, *sums], names=names)
+            others = [pa.nulls(len(text_of), column.type) for column in sums]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[text_of.to_numpy()]), batch.column(0).take(text_of), *rare, *others], names=names)
+
     seen, times = F.coalesce("n", F.lit(0)), F.when(F.col("at").isNotNull(), F.size("at")).otherwise(0)
-    parts = docs.select(doc_id, text).mapInArrow(look_up, schema).join(known, "word", "left")
+    parts = docs.select(doc_id, text).mapInArrow(look_up, schema).join(model.words, "word", "left")
     of = F.struct(F.coalesce("class", F.col("ending") + 1).alias("class"), "at")
     return parts.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
@@ -372,8 +404,8 @@ def _classified(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: s
     )
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Scores of every text, as ``doc_id, n_tokens, n_known, base_score, score``.
+def score(classified: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of every text that ``classify`` read, as ``doc_id, n_tokens, n_known, base_score, score``.
 
     ``score`` is the model's log10 probability of the text and ``base_score`` that of a unigram
     model with the same smoothing; ``10 ** (-score / n_tokens)`` is the perplexity. A null or
@@ -390,10 +422,11 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: ClassModel, doc_id: s
         steps[starts[1:] - 1] = 0  # from one text to the next
         return pa.array(np.add.reduceat(steps, starts))
 
-    return _classified(docs, counts, model, doc_id, text).select(
+    unseen = F.col("n_tokens") - F.col("n_known")
+    return classified.select(
         "doc_id", "n_tokens", "n_known",
         (F.col("logs") - F.col("n_tokens") * model.base_total).alias("base_score"),
-        (F.col("logs") + fixed("classes", "rare")).alias("score"),
+        (F.col("logs") + fixed("classes", "rare") - unseen * float(np.log10(model.distinct + 1))).alias("score"),
     )
 
 
@@ -401,10 +434,10 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of four folds out of five; fold 1 is held out."""
     docs = scan_table(spark, tables_dir, "documents")
     training = docs.filter(fold("doc_id") != 1).select("text")
-    counts = stored(count_words(training), "word-counts")
-    model = train(training, counts)
-    scores = score_texts(docs, counts, model)
-    return scores.select(
+    model = cluster(training, stored(count_words(training), "word-counts"))
+    classified = stored(classify(docs, model), "text-classes")
+    fit(model, classified.filter(fold("doc_id") != 1))
+    return score(classified, model).select(
         "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
