@@ -2,7 +2,7 @@
 
 In a shifted row the title field holds ``title\\";author"`` and every later field sits one
 column to the left: the author field holds the year, the year field the publisher, and so
-on. The mark is an author of exactly four ASCII digits. All output columns are computed in
+on. The mark is an author of four ASCII digits, which a line break may follow. All output columns are computed in
 one projection from the original row's values, so no assignment sees another's result.
 """
 
@@ -21,6 +21,10 @@ FIELD_SEPARATOR = '";'
 # An author of exactly four ASCII digits, the whole value.
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
+# The year that a shifted row holds as its author. A file with other line ends than its last
+# field expects leaves one of them behind it.
+SHIFTED_YEAR = r"^[0-9]{4}(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?\z"
+
 
 def separator_pattern() -> str:
     """Java regular expression matching the separator literally."""
@@ -43,8 +47,9 @@ def fused_parts(title: Column) -> Column:
 
 
 def is_shifted(title: Column, author: Column) -> Column:
-    """A four-digit author whose title is NULL or holds the separator; never NULL."""
-    return F.coalesce(is_four_digit(author), F.lit(False)) & (title.isNull() | has_separator(title))
+    """An author of four digits, with at most one line break behind them, whose title is NULL
+    or holds the separator; never NULL."""
+    return F.coalesce(author.rlike(SHIFTED_YEAR), F.lit(False)) & (title.isNull() | has_separator(title))
 
 
 def filter_fused_rows(df: DataFrame, col: str = "title") -> DataFrame:

@@ -99,7 +99,8 @@ def trips_ordered_job(spark: SparkSession, source: str, target: str, min_fare: f
     The order holds over the files by name; NULLs come last. Returns the rows in this order.
     """
     enriched = fare_trips(scan_parquet(spark, source, _options(source, key_file)), min_fare)
-    ordered = enriched.orderBy(F.col(PICKUP).asc_nulls_last(), F.col(FARE).asc_nulls_last())
+    rest = [name for name in enriched.columns if name not in (PICKUP, FARE)]  # so that ties stand alike in both sorts
+    ordered = enriched.orderBy(*(F.col(name).asc_nulls_last() for name in (PICKUP, FARE, *rest)))
     csv_quoted_writer(ordered, trim=False).options(**_options(target, key_file)).csv(target)
     return ordered
 

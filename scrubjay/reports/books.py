@@ -126,7 +126,7 @@ WITH b AS ({sql.BOOKS_INPUT_SQL}),
 c AS (
   SELECT isbn, author, title,
          coalesce({sql.four_digit_sql('author')}, false) AS four,
-         CASE WHEN coalesce({sql.four_digit_sql('author')}, false)
+         CASE WHEN coalesce({sql.shifted_year_sql('author')}, false)
                    AND (title IS NULL OR {sql.has_separator_sql('title')}) THEN author ELSE year END AS ryear
   FROM b
 )

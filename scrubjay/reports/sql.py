@@ -70,6 +70,11 @@ def four_digit_sql(x: str) -> str:
     return f"regexp_full_match({x}, '[0-9]{{4}}')"
 
 
+def shifted_year_sql(x: str) -> str:
+    """Four digits and at most one line break."""
+    return f"regexp_full_match({x}, '[0-9]{{4}}(\\r\\n|[\\n\\r\\x{{85}}\\x{{2028}}\\x{{2029}}])?')"
+
+
 def has_separator_sql(x: str) -> str:
     return f"""coalesce(contains({x}, '";'), false)"""
 
@@ -89,7 +94,7 @@ SELECT isbn,
        {medium} AS image_url_medium,
        CASE WHEN shifted THEN image_url_medium ELSE image_url_large END AS image_url_large
 FROM (
-  SELECT *, coalesce({four_digit_sql('author')}, false)
+  SELECT *, coalesce({shifted_year_sql('author')}, false)
             AND (title IS NULL OR {has_separator_sql('title')}) AS shifted,
          string_split(title, '";') AS parts
   FROM ({source})

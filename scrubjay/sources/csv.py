@@ -16,6 +16,7 @@ inputs should arrive as many files, or be landed once as Parquet (``sources.land
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUOTE = '"'
@@ -89,6 +90,13 @@ def scan_csv_plain(
     return reader.csv(path)
 
 
+#: Times keep their microseconds. The readers take times with any number of digits.
+EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+
 def _trim_options(trim: bool) -> dict[str, str]:
     if trim:
         return {}
@@ -103,7 +111,7 @@ def csv_quoted_writer(df: DataFrame, trim: bool = True):
         .option("quoteAll", True)
         .option("quote", QUOTE)
         .option("escape", QUOTE)
-        .options(**_trim_options(trim))
+        .options(**EXACT_TIMES, **_trim_options(trim))
     )
 
 
@@ -112,23 +120,30 @@ def sink_csv_quoted(df: DataFrame, path: str, trim: bool = True) -> None:
     csv_quoted_writer(df, trim).csv(path)
 
 
-#: Stands for NULL in exact CSV.
+#: Stands for NULL in exact CSV. A text of backslashes and an N gets one backslash more in the file.
 NULL_MARK = "\\N"
+_LIKE_MARK = r"^(\\+N)\z"
+
+
+def _replace_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [field.name for field in df.schema.fields if field.dataType == T.StringType()]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, replacement) for name in texts})
 
 
 def sink_csv_exact(df: DataFrame, path: str) -> None:
     """Write the quoted dialect so that outer blanks, empty strings and NULLs can be told apart."""
-    csv_quoted_writer(df, trim=False).option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
+    csv_quoted_writer(_replace_texts(df, _LIKE_MARK, r"\\$1"), trim=False).option("nullValue", NULL_MARK).option("emptyValue", "").csv(path)
 
 
 def scan_csv_exact(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read what ``sink_csv_exact`` wrote, value for value."""
-    return scan_csv(spark, path, schema, options={"nullValue": NULL_MARK, "emptyValue": ""})
+    rows = scan_csv(spark, path, schema, options={"nullValue": NULL_MARK, "emptyValue": ""})
+    return _replace_texts(rows, r"^\\(\\+N)\z", "$1")
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Write plain CSV: header, minimal quoting, backslash before inner quotes."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).options(**EXACT_TIMES).csv(path)
 
 
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubjay.plans.books import AUTHOR_COUNTS, RECENT_BOOKS, books_job, books_report
-from scrubjay.plans.trips import trips_export
+from scrubjay.plans.trips import trips_export, trips_ordered_job
 from scrubjay.plans.users import users_job
 from scrubjay.session import remove_run_dirs, run_dir
 from scrubjay.sources.csv import scan_csv, scan_csv_exact
@@ -29,6 +30,19 @@ def test_trip_export_takes_one_path_for_every_row_count(spark, data_root, tmp_pa
         assert len(glob.glob(f"{tmp_path}/{rows}/part-*")) == 1
 
 
+def test_trip_exports_keep_microseconds_and_one_order(spark, data_root, tmp_path):
+    trips = spark.read.parquet(f"{data_root}/odd/yellow_trips.parquet")
+    late = trips.withColumn("tpep_pickup_datetime", F.expr("tpep_pickup_datetime + interval 0.123456 second"))
+    late.write.parquet(str(tmp_path / "trips"))
+    source = str(tmp_path / "trips")
+    exported = trips_export(spark, source, str(tmp_path / "ten"))
+    assert {r[0] for r in exported.select(F.date_format("tpep_pickup_datetime", "SSSSSS")).collect()} <= {"123456", None}
+    ordered = trips_ordered_job(spark, source, str(tmp_path / "all"))
+    files = sorted(glob.glob(f"{tmp_path}/all/part-*"))
+    written = [tuple(r) for name in files for r in scan_csv(spark, name, ordered.schema).coalesce(1).collect()]
+    assert written == [tuple(r) for r in ordered.collect()]
+
+
 def test_books_job_writes_clean_rows_with_every_field_quoted(spark, tmp_path):
     (tmp_path / "in.csv").write_text(BOOKS_HEADER + "0001,Cats &amp; Dogs,Ann,1999,Pub,s,m,l\n")
     books_job(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
@@ -43,13 +57,13 @@ def test_users_job_keeps_numeric_locations_as_text(spark, tmp_path):
 
 
 def test_report_folders_hold_the_exact_rows(spark, tmp_path):
-    rows = [(" Ann", "", 2001), ("Ann", None, 2002), ("", " x ", 2003), (None, "old", 1990)]
+    rows = [(" Ann", "", 2001), ("Ann", None, 2002), ("", " x ", 2003), ("\\N", "\\\\N", 2004), (None, "old", 1990)]
     cleaned = spark.createDataFrame(rows, "author string, title string, year int")
     books_report(spark, cleaned, str(tmp_path))
     recent = scan_csv_exact(spark, f"{tmp_path}/{RECENT_BOOKS}", "title string, author string, year int").collect()
-    assert {(r.author, r.title, r.year) for r in recent} == set(rows[:3])
+    assert {(r.author, r.title, r.year) for r in recent} == set(rows[:4])
     counts = scan_csv_exact(spark, f"{tmp_path}/{AUTHOR_COUNTS}", "author string, count long").collect()
-    assert {tuple(r) for r in counts} == {(" Ann", 1), ("Ann", 1), ("", 1), (None, 1)}
+    assert {tuple(r) for r in counts} == {(" Ann", 1), ("Ann", 1), ("", 1), ("\\N", 1), (None, 1)}
 
 
 def test_files_with_reordered_columns_are_refused(spark, tmp_path):

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from scrubjay.functions.casts import cast_double_int, cast_string_int
-from scrubjay.operators.repair import repair_shifted_rows, strict_rejects
+from scrubjay.operators.repair import is_four_digit, repair_shifted_rows, strict_rejects
 from scrubjay.plans.books import CLEAN_BOOK_COLUMNS
 
 SCHEMA = ", ".join(f"{c} string" for c in CLEAN_BOOK_COLUMNS)
@@ -36,7 +36,7 @@ def test_edge_cases_of_the_shift_test(spark):
         ("5", 'A";B', "198", "1999", "P", "s", "m", "l"),
         ("6", 'A";B', "19845", "1999", "P", "s", "m", "l"),
         ("7", 'T";A";C', "2001", "Pub", "s", "m", "l", None),       # two separators
-        ("8", 'T";A', "1984\n", "Pub", "s", "m", "l", None),        # not exactly four digits
+        ("8", 'T";A', "1984\n\n", "Pub", "s", "m", "l", None),      # more than one line break
     ]
     got = {r[0]: r for r in _repair(spark, rows)}
     for key in ("1", "2", "4", "5", "6", "8"):
@@ -45,6 +45,15 @@ def test_edge_cases_of_the_shift_test(spark):
     assert got["7"] == ("7", "T", "A", "2001", "Pub", "m", "l", "l")
 
 
+def test_one_line_break_may_follow_the_year_of_a_shifted_row(spark):
+    ends = ["\n", "\r", "\r\n", "\u0085", "\u2028", "\u2029"]
+    rows = [(str(i), 'T";A', "1984" + end, "Pub", "s", "m", "l", None) for i, end in enumerate(ends)]
+    assert _repair(spark, rows) == [(str(i), "T", "A", "1984" + end, "Pub", "m", "l", "l") for i, end in enumerate(ends)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert not df.filter(is_four_digit(F.col("author"))).count()
+    assert {r.reason for r in strict_rejects(df.filter("isbn < '3'")).collect()} == set()
+
+
 def test_strict_rejects(spark):
     rows = [
         SHIFTED,
