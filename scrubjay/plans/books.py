@@ -28,6 +28,7 @@ from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
 from scrubjay.session import run_dir
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
+from scrubjay.sources.publish import staged_outputs
 from scrubjay.sources.sinks import sink_named_outputs, write_counted
 
 log = logging.getLogger(__name__)
@@ -132,7 +133,7 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
     """Profile renamed books, optionally refuse unconvertible rows, clean and write.
 
     In strict mode the rows to refuse are counted first, and nothing is written if there
-    are any.
+    are any. Earlier output at ``target`` stays until the new one is complete.
     """
     if strict and books.agg(strict_reject_count()).first()[0]:
         raise StrictRunError("strict books run refused rows; nothing was written")
@@ -143,7 +144,8 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
     writers = {"quoted": sink_csv_quoted, "plain": sink_csv, "parquet": sink_parquet}
     if dialect not in writers:
         raise ValueError(f"unknown output format {dialect!r}")
-    written = write_counted(cleaned, lambda df: writers[dialect](df, target))
+    with staged_outputs(books.sparkSession) as stage:
+        written = write_counted(cleaned, lambda df: writers[dialect](df, stage(target)))
     return BooksRun(cleaned, profile, written)
 
 

@@ -21,21 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.plans.books import rename_books, run_books
 from scrubjay.plans.users import rename_users, run_users
-from scrubjay.sources.landing import land_raw_tables
+from scrubjay.sources.landing import land_raw_tables, landed_counts
 from scrubjay.sources.parquet import scan_parquet
+from scrubjay.sources.publish import staged_outputs
 
 def catalog_refresh(spark: SparkSession, sources: Mapping[str, str], root: str) -> DataFrame:
     """Land ``sources`` (books, users, ratings CSV) under ``root/raw`` and write cleaned
     books and users under ``root``. Returns ``(output, row_count)`` for the three landed
-    tables and the two cleaned outputs, counted from what was written. Every write
-    replaces earlier output, so a rerun leaves one copy of each. Landed tables are counted
+    tables and the two cleaned outputs, counted from what was written. All
+    outputs change together, once the last one is complete, and a rerun leaves one copy of each. Landed tables are counted
     from their Parquet footers and cleaned outputs while they are written, so no output is
     read back in full."""
     root = root.rstrip("/")
-    raw_root = f"{root}/raw"
-    landed = land_raw_tables(spark, sources, raw_root).withColumnRenamed("table_name", "output")
-    books = run_books(rename_books(scan_parquet(spark, f"{raw_root}/books")), f"{root}/books_clean")
-    users = run_users(rename_users(scan_parquet(spark, f"{raw_root}/users")), f"{root}/users_clean")
+    with staged_outputs(spark) as stage:
+        raw_root = stage(f"{root}/raw")
+        land_raw_tables(spark, sources, raw_root)
+        books = run_books(rename_books(scan_parquet(spark, f"{raw_root}/books")), stage(f"{root}/books_clean"))
+        users = run_users(rename_users(scan_parquet(spark, f"{raw_root}/users")), stage(f"{root}/users_clean"))
+    landed = landed_counts(spark, {name: f"{root}/raw/{name}" for name in sources}).withColumnRenamed("table_name", "output")
     cleaned = spark.createDataFrame(
         [("books_clean", books.rows_written), ("users_clean", users.rows_written)], "output string, row_count bigint"
     )
