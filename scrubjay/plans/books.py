@@ -27,6 +27,7 @@ from scrubjay.operators.relational import ranked_counts, rename_columns
 from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
 from scrubjay.session import run_dir
+from scrubjay.sources.csv_splits import scan_csv_splits
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
 from scrubjay.sources.publish import staged_outputs
 from scrubjay.sources.sinks import sink_named_outputs, write_counted
@@ -150,12 +151,13 @@ def run_books(books: DataFrame, target: str, corrected: bool = False, strict: bo
 
 
 def books_job(spark: SparkSession, source: str, target: str, corrected: bool = False,
-              strict: bool = False, dialect: str = "quoted") -> BooksRun:
+              strict: bool = False, dialect: str = "quoted", large_files: bool = False) -> BooksRun:
     """Read the catalogue CSV at ``source`` (all columns as text) and write the cleaned rows
     to ``target``, replacing earlier output there. ``dialect`` is ``quoted`` (all-quoted
-    CSV), ``plain`` (minimal quoting, backslash escapes) or ``parquet``."""
+    CSV), ``plain`` (minimal quoting, backslash escapes) or ``parquet``. ``large_files`` reads
+    each file by many tasks."""
     parsed = run_dir(spark, "books-parsed")  # a multi-line CSV file is one task; Parquet isn't
-    sink_parquet(rename_books(scan_csv(spark, source)), parsed)
+    sink_parquet(rename_books((scan_csv_splits if large_files else scan_csv)(spark, source)), parsed)
     books = scan_parquet(spark, parsed)
     return run_books(books, target, corrected=corrected, strict=strict, dialect=dialect)
 
@@ -205,6 +207,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--report-root", help="also write recent books and author counts here")
     parser.add_argument("--report-only", action="store_true",
                         help="write only recent_books and author_counts under TARGET")
+    parser.add_argument("--large-files", action="store_true", help="read each file by many tasks")
     add_storage_arguments(parser)
     args = parser.parse_args(argv)
     spark = job_session("books", args)
@@ -212,7 +215,7 @@ def main(argv: list[str] | None = None) -> None:
         books_report_job(spark, args.source, args.target).show()
         return
     run = books_job(spark, args.source, args.target, corrected=args.corrected, strict=args.strict,
-                    dialect=args.format)
+                    dialect=args.format, large_files=args.large_files)
     for row in run.profile:
         print(row.asDict())
     if args.report_root:

@@ -2,7 +2,8 @@
 
 Landing reads each file once, as text with its own header, and stores it as Parquet. Later
 jobs then read a splittable, columnar table (with column pruning and predicate pushdown)
-instead of re-parsing a multi-line CSV file, which Spark can only read one task per file.
+instead of re-parsing a multi-line CSV file. Spark reads such a file in one task;
+``sources.csv_splits`` spreads a large one over many.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.sources.csv import scan_csv
+from scrubjay.sources.csv_splits import scan_csv_splits
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
 
 RAW_DATASETS = ("books", "users", "ratings")
 
 
-def land_table(spark: SparkSession, source: str, target: str) -> None:
-    """Land one CSV file (or folder) as a Parquet table of strings, replacing earlier landings."""
-    sink_parquet(scan_csv(spark, source), target)
+def land_table(spark: SparkSession, source: str, target: str, large_files: bool = False) -> None:
+    """Land one CSV file (or folder) as a Parquet table of strings, replacing earlier landings.
+
+    With ``large_files`` each file is read by many tasks, which takes a pass more.
+    """
+    sink_parquet((scan_csv_splits if large_files else scan_csv)(spark, source), target)
 
 
 def landed_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
@@ -35,7 +40,8 @@ def landed_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], raw_root: str) -> DataFrame:
+def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], raw_root: str,
+                    large_files: bool = False) -> DataFrame:
     """Land each named CSV source as ``<raw_root>/<name>`` and report rows landed per table.
 
     Every column is landed as a string, whatever the header holds, and an empty string is
@@ -45,7 +51,7 @@ def land_raw_tables(spark: SparkSession, sources: Mapping[str, str], raw_root: s
     tables = {}
     for name, source in sources.items():
         target = f"{raw_root.rstrip('/')}/{name}"
-        land_table(spark, source, target)
+        land_table(spark, source, target, large_files)
         tables[name] = target
     return landed_counts(spark, tables)
 
@@ -57,10 +63,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Land raw CSV files as Parquet tables of text.")
     parser.add_argument("raw_root")
     parser.add_argument("sources", nargs="+", help="NAME=PATH, for example books=landing/Books.csv")
+    parser.add_argument("--large-files", action="store_true", help="read each file by many tasks")
     add_storage_arguments(parser)
     args = parser.parse_args(argv)
     sources = dict(item.split("=", 1) for item in args.sources)
-    land_raw_tables(job_session("landing", args), sources, args.raw_root).show()
+    land_raw_tables(job_session("landing", args), sources, args.raw_root, args.large_files).show()
 
 
 if __name__ == "__main__":
