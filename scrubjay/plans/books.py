@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from scrubjay.functions.casts import cast_string_int
 from scrubjay.functions.text import clean_title
 from scrubjay.operators.profile import profile_table
+from scrubjay.operators.realign import realign_rows
 from scrubjay.operators.relational import ranked_counts, rename_columns
 from scrubjay.operators.repair import repair_shifted_rows, strict_reject_count
 from scrubjay.sources.csv import scan_csv, scan_csv_plain, sink_csv, sink_csv_quoted
@@ -122,6 +123,11 @@ def one_per_isbn(books: DataFrame) -> DataFrame:
     return books.groupBy("isbn").agg(F.min(rest).alias("book")).select("isbn", "book.*")
 
 
+def realign_books(books: DataFrame) -> DataFrame:
+    """Catalogue rows with fields moved by any number of columns put back; ``isbn`` never moves."""
+    return realign_rows(books, CLEAN_BOOK_COLUMNS[1:], joined="title")
+
+
 def clean_books_schema() -> str:
     return (
         "isbn string, title string, author string, year int, publisher string, "
