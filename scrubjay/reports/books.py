@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubjay.functions.casts import cast_string_int
+from scrubjay.functions.letters import restore_letters
 from scrubjay.functions.text import (
     clean_title,
     collapse_whitespace,
@@ -386,3 +387,9 @@ def catalog_apply_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery job end to end: the catalogue after the later delivery, read from its output."""
     sources = (table_path(tables_dir, name) for name in (BOOKS, DELIVERY))
     return delivery_job(spark, *sources, run_dir(spark, "delivery"))
+
+
+def catalog_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles, authors and publishers of the repaired catalogue with mis-decoded letters restored."""
+    books = shifted_rows_repair_corrected(spark, tables_dir)
+    return books.select("isbn", *(restore_letters(F.col(name)).alias(name) for name in ("title", "author", "publisher")))
