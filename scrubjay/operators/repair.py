@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scrubjay.functions.casts import cast_string_int
 from scrubjay.functions.strings import split_string
 from scrubjay.functions.text import strip_quotes
+from scrubjay.operators.relational import array_item
 
 # Separator a shifted row leaves between the title and the author: double quote, semicolon.
 FIELD_SEPARATOR = '";'
@@ -78,7 +79,7 @@ def repair_shifted_rows(df: DataFrame, corrected: bool = False) -> DataFrame:
         return F.when(shifted, value).otherwise(F.col(column))
 
     updates = {
-        "title": moved(F.get(parts, 0), "title"),
+        "title": moved(array_item(parts, 0), "title"),  # a split text has a first part
         "author": moved(author, "author"),
         "year": moved(F.col("author"), "year"),
         "publisher": moved(F.col("year"), "publisher"),
