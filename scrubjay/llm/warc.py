@@ -53,10 +53,22 @@ _HEADER_FILTERS = ("record_id", "record_type", "target_uri", "refers_to", "paylo
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
-    """The store of a path or URI, and the path in it."""
+    """The store of a path or URI, and the path in it. A path without a scheme is local.
+
+    Stores are those that pyarrow knows: ``file``, ``hdfs``, ``s3`` and ``gs``, but not ``s3a``.
+    """
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme. Without one, Spark means its default store, which workers can't look up."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    return found.getFileSystem(settings).makeQualified(found).toString()
+
+
 def header_value(value: str) -> str:
     """A value that fits in one header line: blanks and control characters are percent-encoded."""
     return "".join(quote(c) if c <= " " or c == "\x7f" else c for c in value)
@@ -112,15 +124,19 @@ class RecordStream:
         lines = block.decode("utf-8", "replace").strip().split("\r\n")[1:]
         return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
-    def until(self, mark: bytes) -> bytes:
-        at = self.buffer.find(mark)
+    def until(self, mark: bytes, limit: int | None = None) -> bytes:
+        """Everything up to the end of ``mark``, or ``limit`` bytes if it isn't among them."""
+        at = self.buffer.find(mark, 0, limit)
         while at < 0:
+            if limit is not None and len(self.buffer) >= limit:
+                found, self.buffer = self.buffer[:limit], self.buffer[limit:]
+                return found
             if not (more := self._more()):
                 found, self.buffer = self.buffer, b""
                 return found
             start = max(0, len(self.buffer) - len(mark))
             self.buffer += more
-            at = self.buffer.find(mark, start)
+            at = self.buffer.find(mark, start, limit)
         found, self.buffer = self.buffer[: at + len(mark)], self.buffer[at + len(mark) :]
         return found
 
@@ -153,7 +169,7 @@ def read_records(source: pa.NativeFile, wanted, payload: bool) -> Iterator[tuple
         size = int(head.get("content-length", 0))
         http = b""
         if "application/http" in head.get("content-type", ""):
-            http = stream.until(b"\r\n\r\n")
+            http = stream.until(b"\r\n\r\n", size)
         sizes = [line.partition(b":")[2] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
         algorithm, _, digest = head.get("warc-payload-digest", "").partition(":")
         if algorithm == "sha1" and len(digest) == 32:
@@ -340,7 +356,7 @@ def write_pages(pages: DataFrame, path: str, page_id: str = "page_id", url: str
         "payload_digest",
         "payload_bytes",
         F.when(~revisits, F.col("payload")).alias("payload"),
-    ).write.format("warc").mode("append").save(path)
+    ).write.format("warc").mode("append").save(full_path(pages.sparkSession, path))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +365,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     Size and digest of a response are those of the payload as read; a revisit has no payload
     and takes them from its headers.
     """
-    path = run_dir(spark, "page-archives")
+    path = full_path(spark, run_dir(spark, "page-archives"))
     write_pages(scan_table(spark, tables_dir, "pages"), path)
     records = spark.read.format("warc").load(path)
 
