@@ -1,4 +1,4 @@
-"""Table profiles: row counts, NULL counts and shares, exact and approximate distinct counts.
+"""Table profiles: row counts, NULL counts and shares, distinct counts, and how values are spread.
 
 Each profile is one aggregation over the table, so the input is scanned once however many
 columns are profiled, and only the columns profiled are read. The one-row result is then
@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 # a relative standard error near 0.8%, so an error of 5% lies about six deviations out.
 SKETCH_LG_K = 14
 
+#: Percentiles of a value profile.
+PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+# A rank is wrong by at most one part in this many.
+RANK_ACCURACY = 10_000
+# Values whose counts a frequent-value sketch keeps; a count is wrong by less than 0.03% of all values.
+TRACKED_VALUES = 10_000
+
 
 def _columns(df: DataFrame, cols: Sequence[str] | None) -> list[str]:
     return list(df.columns if cols is None else cols)
@@ -169,8 +176,43 @@ def profile_approx(df: DataFrame, cols: Sequence[str] | None = None, lg_k: int =
     )
 
 
+def value_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """How the numbers of each column of type double (or of ``cols``) are spread, one row per column.
+
+    ``filled`` counts the values that are neither NULL nor NaN, the only ones that are used; ``lowest`` and
+    ``highest`` are exact. Percentiles are values of the column within 0.1 points of their rank, and
+    ``common_value`` with its ``common_count`` is within 0.1% of ``filled`` of the most common one. Both come
+    from sketches that tasks build in place, so the cost is one scan however skewed the values are.
+    """
+    names = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"] if cols is None else list(cols)
+    # Adding 0.0 makes one value of the two zeros.
+    numbers = df.select(*(F.nullif(_named(c).cast("double"), F.lit(float("nan"))).alias(f"v{i}") + 0.0 for i, c in enumerate(names))).toDF(
+        *(f"v{i}" for i in range(len(names))))
+    aggs, entries = [], []
+    ranks = ", ".join(str(p / 100) for p in PERCENTILES)
+    for i, name in enumerate(names):
+        aggs += [
+            F.count(f"v{i}").alias(f"n{i}"),
+            F.min(f"v{i}").alias(f"low{i}"),
+            F.max(f"v{i}").alias(f"high{i}"),
+            F.expr(f"percentile_approx(v{i}, array({ranks}), {RANK_ACCURACY})").alias(f"p{i}"),
+            F.expr(f"approx_top_k(v{i}, 1, {TRACKED_VALUES}) FILTER (WHERE v{i} IS NOT NULL)").alias(f"top{i}"),
+        ]
+        common = F.get(f"top{i}", F.lit(0))
+        entries.append(F.struct(
+            F.lit(name).alias("column"),
+            F.col(f"n{i}").alias("filled"),
+            F.col(f"low{i}").alias("lowest"),
+            *(F.get(f"p{i}", F.lit(at)).alias(f"p{percent:02d}") for at, percent in enumerate(PERCENTILES)),
+            F.col(f"high{i}").alias("highest"),
+            common["item"].alias("common_value"),
+            common["count"].alias("common_count"),
+        ))
+    return _per_column(numbers.agg(*aggs), entries)
+
+
 def main(argv: list[str] | None = None) -> None:
-    """``PATH [--csv] [--key COL] [--approx]``: profile any Parquet or CSV table."""
+    """``PATH [--csv] [--key COL] [--approx | --values]``: profile any Parquet or CSV table."""
     from scrubjay.session import add_storage_arguments, job_session
     from scrubjay.sources.csv import scan_csv
 
@@ -179,11 +221,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--csv", action="store_true", help="read quoted-dialect CSV (all text) instead of Parquet")
     parser.add_argument("--key", help="column whose exact distinct count to report")
     parser.add_argument("--approx", action="store_true", help="estimate distinct values of every column")
+    parser.add_argument("--values", action="store_true", help="show extremes, percentiles and the most common value of numbers")
     add_storage_arguments(parser)
     args = parser.parse_args(argv)
     spark = job_session("profile", args)
     df = scan_csv(spark, args.path) if args.csv else spark.read.parquet(args.path)
-    result = profile_approx(df) if args.approx else profile_table(df, key=args.key)
+    if args.values:
+        result = value_profile(df)
+    else:
+        result = profile_approx(df) if args.approx else profile_table(df, key=args.key)
     result.show(len(df.columns), truncate=False)
 
 

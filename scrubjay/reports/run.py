@@ -6,7 +6,7 @@ Usage::
         [--format parquet|csv] [--rows N]
 
 ``REPORT`` is a report function name from ``scrubjay.reports.books``, ``users``,
-``ratings`` or ``trips`` (for example ``books_per_year`` or ``trips_per_month``). With
+``ratings``, ``trips`` or ``tables`` (for example ``books_per_year`` or ``trips_per_month``). With
 ``--output`` the full result is written (replacing earlier output); otherwise the first
 ``--rows`` rows are shown.
 """
@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrubjay.reports import books, ratings, trips, users
+from scrubjay.reports import books, ratings, tables, trips, users
 from scrubjay.sources.csv import sink_csv_quoted
 from scrubjay.sources.parquet import sink_parquet
 
-REPORT_MODULES = (books, users, ratings, trips)
+REPORT_MODULES = (books, users, ratings, trips, tables)
 
 
 def find_report(name: str) -> Callable[[SparkSession, str], DataFrame]:

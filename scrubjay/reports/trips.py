@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.operators.profile import profile_table
+from scrubjay.operators.overlaps import hourly_peaks
+from scrubjay.operators.profile import profile_table, value_profile
+from scrubjay.plans.fares import fares_job
+from scrubjay.plans.trip_checks import DROPOFF, MONTH, PICKUP, month_range, sound_trips, trip_check_job
 from scrubjay.plans.trips import (
     add_pickup_parts,
     fare_trips,
@@ -142,3 +145,45 @@ def trips_per_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trips_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trip column: type, rows, NULLs and NULL percentage."""
     return profile_table(raw_trips(spark, tables_dir))
+
+
+TRIPS_CLEAN_SQL = """
+SELECT DISTINCT * FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-02-01'
+  AND tpep_dropoff_datetime > tpep_pickup_datetime AND isfinite(fare_amount) AND fare_amount >= 0
+"""
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS ({TRIPS_CLEAN_SQL}),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-31 23:00', INTERVAL 1 HOUR)) AS hour),
+changes AS (
+  SELECT tpep_pickup_datetime AS moment, 1 AS change, 1 AS pickup FROM trips
+  UNION ALL SELECT tpep_dropoff_datetime, -1, 0 FROM trips
+  UNION ALL SELECT hour, 0, 0 FROM hours
+), moments AS (SELECT moment, sum(change) AS change, sum(pickup) AS pickups FROM changes GROUP BY moment),
+levels AS (SELECT moment, pickups, sum(change) OVER (ORDER BY moment) AS running FROM moments)
+SELECT date_trunc('hour', moment) AS hour, CAST(sum(pickups) AS BIGINT) AS pickups,
+       CAST(max(running) AS BIGINT) AS peak, arg_max(moment, (running, -epoch_us(moment))) AS peak_at
+FROM levels WHERE moment < TIMESTAMP '2024-02-01' GROUP BY 1
+"""
+
+
+def trips_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip check end to end: each sound trip once, read from the job's output."""
+    out = run_dir(spark, "trips-clean")
+    return trip_check_job(spark, table_path(tables_dir, TRIPS), f"{out}/trips", f"{out}/aside")
+
+
+def trips_fare_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fares job end to end: sound trips with the fare that was to be expected."""
+    return fares_job(spark, table_path(tables_dir, TRIPS), run_dir(spark, "trips-fares"))
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hour of the month, pickups and the most trips under way at once."""
+    peaks = hourly_peaks(sound_trips(raw_trips(spark, tables_dir)), PICKUP, DROPOFF, *month_range(MONTH))
+    return peaks.withColumnRenamed("started", "pickups")
+
+
+def trips_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extremes, percentiles and the most common value of distances and amounts."""
+    return value_profile(raw_trips(spark, tables_dir))
