@@ -7,6 +7,8 @@ the window where it is new, and masked wherever it is repeated.
 
 A window's text holds each turn as ``<turn ROLE>TEXT</turn>`` and a line break. Strings like
 these inside roles and texts are escaped with a backslash, so the turns can be read back exactly.
+Tokens are counted on turns as they are formatted. No token reaches from one turn into the next, so the
+turns' counts add up to that of the window's whole text.
 
 Rows are sorted by conversation and streamed, so a task holds one window at a time, however long
 the conversation is.
@@ -56,7 +58,10 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
 
 
 class WindowPacker:
-    """Packs the turns of one conversation; each turn is ``(role, text, tokens)``."""
+    """Packs the turns of one conversation; each turn is ``(role, text, tokens)``.
+
+    ``tokens`` counts the formatted turn, so that turns without text fill a window too.
+    """
 
     def __init__(self, window_tokens: int, history_tokens: int):
         self.budget, self.history = window_tokens, history_tokens
@@ -106,8 +111,8 @@ def format_conversations(
     ``turns`` has conv_id, turn, role and text; other columns are left out. Turns go by number,
     then role and text; repeated rows are turns of their own. A null role or text counts as
     empty, a null turn comes first, and rows without a conv_id are one conversation. ``loss``
-    lists the targets as code points of ``text``, end exclusive. Tokens are counted with the
-    vocabulary in ``rank_path`` on the turns' own texts.
+    lists the targets as code points of ``text``, end exclusive. ``n_tokens`` is the number of tokens of
+    ``text`` by the vocabulary in ``rank_path``.
     """
     rank_file = Path(rank_path).read_bytes()
     schema = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {WINDOW_COLUMNS}"
@@ -121,8 +126,9 @@ def format_conversations(
                     if packer is not None:
                         rows.append((key, *packer.close()))
                     packer, key = WindowPacker(window_tokens, history_tokens), conv
-                text = text or ""
-                rows.extend((key, *window) for window in packer.add((role or "", text, len(encoder.encode(text)))))
+                role, text = role or "", text or ""
+                tokens = len(encoder.encode(format_turn(role, text)[0]))
+                rows.extend((key, *window) for window in packer.add((role, text, tokens)))
                 size += len(text)
                 if size > 4_000_000 and rows:
                     yield _window_batch(rows, batch.schema.field(0).type)
