@@ -60,7 +60,8 @@ def find_misspellings(counted: DataFrame, scope: Sequence[str] = ()) -> DataFram
     rank = F.struct((-F.col("readers")).alias("order"), F.col("value").alias("correct"))
     best = keys.select(*scope, F.explode(found).alias("key"), rank.alias("best")).groupBy(*scope, "key").agg(F.min("best").alias("best"))
     looking = keys.filter(F.char_length("value") >= MIN_LENGTH).select(*scope, "value", "readers", F.explode(looked).alias("key"))
-    near = looking.join(best, [*scope, "key"]).filter(-F.col("best.order") >= MIN_RATIO * F.col("readers"))
+    # A value has many keys, so a plan's estimate of their size is far too low to send either side to every task.
+    near = looking.join(best.hint("merge"), [*scope, "key"]).filter(-F.col("best.order") >= MIN_RATIO * F.col("readers"))
     return near.groupBy(*scope, "value").agg(F.min("best").alias("best")).select(*scope, "value", "best.correct")
 
 

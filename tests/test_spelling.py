@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from scrubjay.operators.spelling import correct_spelling
+from scrubjay.operators.spelling import correct_spelling, find_misspellings
 from scrubjay.plans.places import PLACES_CORRECTED_SQL, places_job
 from scrubjay.sources.csv import scan_csv
 from tests.helpers import assert_same_rows
+from tests.test_plans import plan
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -82,3 +83,9 @@ def test_places_job_matches_sql_and_writes_what_it_returns(spark, data_root, tmp
         result = places_job(spark, source, target)
         assert_same_rows(result, f"{data_root}/{folder}", PLACES_CORRECTED_SQL)
         assert scan_csv(spark, target).count() == users.count()
+
+
+def test_keys_of_values_are_not_collected_for_every_task(spark):
+    found = find_misspellings(spark.createDataFrame([("Canada", 50), ("Canadb", 2), ("Chile", 9)], "value string, readers long"))
+    assert [tuple(row) for row in found.collect()] == [("Canadb", "Canada")]
+    assert "SortMergeJoin" in plan(found) and "Broadcast" not in plan(found)
