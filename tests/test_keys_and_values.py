@@ -8,9 +8,11 @@ from itertools import combinations
 
 import pytest
 
+from scrubjay.operators import keys
 from scrubjay.operators.keys import find_keys, main, smallest_covers
 from scrubjay.operators.profile import value_profile
 from scrubjay.plans.companions import companions
+from tests.test_plans import plan
 
 
 def keys_of(rows, names):
@@ -74,3 +76,22 @@ def test_companions_equal_a_count_of_all_pairs(spark):
     table = spark.createDataFrame(rows, "user_id long, isbn string, title string")
     assert sorted(map(tuple, companions(table).collect())) == sorted(expected)
     assert companions(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("one_digest", [False, True])
+def test_keys_are_exact_when_searched_in_parts_or_with_equal_digests(spark, monkeypatch, one_digest):
+    monkeypatch.setattr(keys, "PART_ROWS", 20)
+    monkeypatch.setattr(keys, "TASK_ROWS", 100)
+    if one_digest:
+        monkeypatch.setattr(keys, "_digest", lambda *names: keys.F.lit(7).cast("long"))
+    draw = random.Random(8)
+    rows = [tuple(draw.choice([None, *range(5)]) for _ in range(5)) for _ in range(80)]
+    found = find_keys(spark.createDataFrame(rows, "a int, b int, c int, d int, e int"), "t")
+    assert [r[1] for r in found] == keys_of(rows, "abcde")
+
+
+def test_sets_that_share_a_column_share_a_shuffle(spark):
+    rows = spark.range(100).selectExpr("id AS row", "id % 50 AS c0", "id % 3 AS c1", "id % 7 AS c2", "id % 2 AS c3")
+    alike = keys._alike(rows, {0: (0, 1), 1: (0, 2), 2: (0, 3)}, 0, 3 * keys.TASK_ROWS)
+    assert plan(alike).count("hashpartitioning(") == 1
+    assert {row.set for row in alike.collect()} == {2}
