@@ -13,31 +13,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubjay.plans.ratings import match_ratings, matched_ratings
-from scrubjay.session import run_dir
+from scrubjay.plans.recommend import _kept, number_values
 from scrubjay.sources.parquet import scan_parquet, sink_parquet
 from scrubjay.sources.publish import staged_outputs
 
 COMPANIONS = 10
 #: Readers that two editions must share.
 MIN_SHARED = 2
+#: Pairs that one task lists, about.
+TASK_PAIRS = 5_000_000
 
 
 def shared_readers(readings: DataFrame) -> DataFrame:
-    """``one, other, shared`` for all pairs of editions (``one < other``) with :data:`MIN_SHARED` readers or more.
+    """``one, other, shared`` for all pairs of editions (each pair once) with :data:`MIN_SHARED` readers or more.
 
-    ``readings`` has each ``user_id`` and ``isbn`` once. The pairs of a reader grow with the square of what
-    they read, so the busiest reader's aren't listed. A pair that counts has another reader too, and so is
-    found anyway; the busiest reader is then added where both editions are theirs.
+    ``readings`` has each ``user_id`` and ``edition`` once; editions are numbers below 2^30. The pairs of a
+    reader grow with the square of what they read, so the busiest reader's aren't listed. A pair that
+    counts has another reader too, and so is found anyway; the busiest reader is then added where both
+    editions are theirs. Pairs are counted as single numbers, which take little space on their way.
     """
-    busiest = readings.groupBy("user_id").count().agg(F.max_by("user_id", F.struct("count", "user_id"))).first()[0]
-    theirs = readings.filter(F.col("user_id") == F.lit(busiest)).select("isbn", F.lit(1).alias("busiest"))
-    others = readings.filter(F.col("user_id") != F.lit(busiest)).join(theirs, "isbn", "left")
-    one = others.select("user_id", F.col("isbn").alias("one"), F.col("busiest").alias("one_busiest"))
-    other = others.select("user_id", F.col("isbn").alias("other"), F.col("busiest").alias("other_busiest"))
-    both = F.when(F.col("one_busiest").isNotNull() & F.col("other_busiest").isNotNull(), 1).otherwise(0)
-    pairs = one.join(other, "user_id").filter("one < other").withColumn("both", both)
-    shared = F.count("*") + F.max("both")
-    return pairs.groupBy("one", "other").agg(shared.alias("shared")).filter(F.col("shared") >= MIN_SHARED)
+    size = F.col("count")
+    of_readers = readings.groupBy("user_id").count().agg(
+        F.max_by("user_id", F.struct("count", "user_id")), F.sum(size * size) - F.max(size * size))
+    busiest, squares = of_readers.first()
+    theirs = readings.filter(F.col("user_id") == F.lit(busiest)).select("edition", F.lit(1).alias("busiest"))
+    # An edition's last bit says whether it is the busiest reader's.
+    marked = (F.col("edition").cast("long") * 2 + F.coalesce("busiest", F.lit(0))).alias("edition")
+    others = readings.filter(F.col("user_id") != F.lit(busiest)).join(theirs, "edition", "left").select("user_id", marked)
+    others = others.repartition((squares or 0) // 2 // TASK_PAIRS + 1, "user_id")
+    one, other = (others.select("user_id", F.col("edition").alias(name)) for name in ("one", "other"))
+    pair = (F.shiftleft("one", 32) + F.col("other")).alias("pair")
+    counted = one.join(other, "user_id").filter("one < other").select(pair).groupBy("pair").count()
+    one, other = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(2**32 - 1))
+    shared = F.col("count") + one.bitwiseAND(other).bitwiseAND(F.lit(1))
+    return counted.select(F.shiftright(one, 1).alias("one"), F.shiftright(other, 1).alias("other"), shared.alias("shared")).filter(F.col("shared") >= MIN_SHARED)
 
 
 def companions(matched: DataFrame, count: int = COMPANIONS) -> DataFrame:
@@ -46,17 +55,16 @@ def companions(matched: DataFrame, count: int = COMPANIONS) -> DataFrame:
     ``matched`` has the ratings of the ratings job; a rating of 0 counts as read. ``likeness`` is the
     share of readers of either edition who have read both. Equal ones go by ISBN.
     """
-    work = run_dir(matched.sparkSession, "readings")
-    sink_parquet(matched.groupBy("user_id", "isbn").agg(F.min("title").alias("title")), work)
-    readings = scan_parquet(matched.sparkSession, work)
+    readings = _kept(matched.groupBy("user_id", "isbn").agg(F.min("title").alias("title")), "readings")
     editions = readings.groupBy("isbn").agg(F.count("*").alias("readers"), F.min("title").alias("title"))
-    pairs = shared_readers(readings.select("user_id", "isbn"))
-    pairs = pairs.join(editions.select(F.col("isbn").alias("one"), F.struct("readers", "title").alias("of_one")), "one")
-    pairs = pairs.join(editions.select(F.col("isbn").alias("other"), F.struct("readers", "title").alias("of_other")), "other")
+    editions = _kept(editions.join(number_values(readings, "isbn", "edition"), "isbn"), "editions")
+    pairs = shared_readers(readings.join(editions, "isbn").select("user_id", "edition"))
+    for side in ("one", "other"):
+        pairs = pairs.join(editions.select(F.col("edition").alias(side), F.struct("isbn", "readers", "title").alias(f"of_{side}")), side)
     likeness = F.col("shared") / (F.col("of_one.readers") + F.col("of_other.readers") - F.col("shared"))
     sides = [
-        F.struct(F.col(isbn).alias("isbn"), F.col(companion).alias("companion"), F.col(f"of_{companion}.title").alias("title"))
-        for isbn, companion in (("one", "other"), ("other", "one"))
+        F.struct(F.col(f"of_{edition}.isbn").alias("isbn"), F.col(f"of_{companion}.isbn").alias("companion"), F.col(f"of_{companion}.title").alias("title"))
+        for edition, companion in (("one", "other"), ("other", "one"))
     ]
     listed = pairs.select("shared", likeness.alias("likeness"), F.inline(F.array(*sides)))
     rank = F.row_number().over(Window.partitionBy("isbn").orderBy(F.desc("likeness"), "companion"))

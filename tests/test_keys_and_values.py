@@ -11,7 +11,7 @@ import pytest
 from scrubjay.operators import keys
 from scrubjay.operators.keys import find_keys, main, smallest_covers
 from scrubjay.operators.profile import value_profile
-from scrubjay.plans.companions import companions
+from scrubjay.plans.companions import companions, shared_readers
 from tests.test_plans import plan
 
 
@@ -78,6 +78,13 @@ def test_companions_equal_a_count_of_all_pairs(spark):
     assert companions(table.limit(0)).count() == 0
 
 
+def test_pairs_of_editions_travel_as_one_number(spark):
+    readings = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (2, 6), (2, 7), (3, 7), (3, 5)], "user_id long, edition int").repartition(3)
+    found = shared_readers(readings)
+    assert sorted((*sorted(row[:2]), row[2]) for row in found.collect()) == [(5, 6, 2), (5, 7, 2)]
+    assert "keys=[pair" in plan(found)
+
+
 @pytest.mark.parametrize("one_digest", [False, True])
 def test_keys_are_exact_when_searched_in_parts_or_with_equal_digests(spark, monkeypatch, one_digest):
     monkeypatch.setattr(keys, "PART_ROWS", 20)
