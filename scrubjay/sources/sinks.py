@@ -12,7 +12,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from scrubjay.session import run_dir
 from scrubjay.sources.csv import csv_quoted_writer, sink_csv_exact
+from scrubjay.sources.parquet import scan_parquet, sink_parquet
 
 
 def write_counted(df: DataFrame, writer: Callable[[DataFrame], None]) -> int:
@@ -31,12 +33,14 @@ def sink_single_file(df: DataFrame, path: str, fmt: str = "csv", trim: bool = Fa
                      options: dict[str, str] | None = None) -> None:
     """Write a folder that holds exactly one data file, for tools that expect one file.
 
-    ``repartition(1)`` (not ``coalesce(1)``) keeps everything upstream parallel and funnels
-    only the final rows through one writer task, so this suits small results such as an
-    export of a few rows; a large table written this way is bounded by one task's
-    throughput. CSV is written in the quoted dialect, untrimmed, so values round-trip.
+    All tasks first write the rows to a work folder, as Parquet. One writer task then reads them from
+    there: columns stored together take a fraction of the space of shuffled rows. A large table
+    written this way is still bounded by one task's throughput. CSV is written in the quoted
+    dialect, untrimmed, so values round-trip.
     """
-    single = df.repartition(1)
+    work = run_dir(df.sparkSession, "single-file")
+    sink_parquet(df, work, {"compression": "zstd"})
+    single = scan_parquet(df.sparkSession, work).coalesce(1)
     if fmt == "csv":
         csv_quoted_writer(single, trim=trim).options(**(options or {})).csv(path)
     else:

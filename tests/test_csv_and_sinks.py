@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from scrubjay.sources import sinks
 from scrubjay.sources.csv import (
     scan_csv,
     scan_csv_inferred,
@@ -80,6 +81,14 @@ def test_single_file_and_named_outputs(spark, tmp_path):
     assert scan_csv(spark, str(tmp_path / "root" / "b")).count() == 3
 
 
+def test_single_file_is_read_from_rows_stored_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "run_dir", lambda spark, name: str(tmp_path / name))
+    df = spark.range(0, 1000, numPartitions=7).selectExpr("id", "if(id % 3 = 0, NULL, 'a ') AS s")
+    sinks.sink_single_file(df, str(tmp_path / "one"))
+    assert len(_data_files(tmp_path / "single-file")) == 7 and len(_data_files(tmp_path / "one")) == 1
+    assert sorted(scan_csv(spark, str(tmp_path / "one"), schema=df.schema).collect()) == sorted(df.collect())
+
+
 def test_rerun_after_stop_leaves_one_copy(spark, tmp_path):
     df = spark.range(0, 100, numPartitions=4)
     target = str(tmp_path / "t")
